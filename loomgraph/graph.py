@@ -121,6 +121,14 @@ class GraphStore:
             reader = reader.option("mergeSchema", "true")
         return reader.load(parts)
 
+    def read_part(self, element: tuple, index: int) -> DataFrame:
+        """The rows of one part of a table (``index`` in commit order); an
+        empty frame with the table's schema when that part was never committed."""
+        parts = self._parts(element)
+        if index < len(parts):
+            return self.spark.read.format(self.fmt).load(parts[index])
+        return self.read(element).limit(0)
+
     def nodes(self, label: str) -> DataFrame | None:
         return self.read(("node", label, None, None))
 

@@ -167,10 +167,13 @@ def run_job(store: GraphStore, job: Job, reader: Reader,
     target = job.target
     if isinstance(target, NodeTarget):
         element = ("node", target.label, None, None)
-        merged = upsert(store.read(element), df, target.keys, target.order_by)
-        store.replace(element, merged)
+        existing = store.read(element)
         if target.check_keys:
+            # The upsert keeps one row per key, so the result is unique when
+            # the stored table is; only a stored table needs checking.
             check_node_keys(store, target.label, target.keys)
+        merged = upsert(existing, df, target.keys, target.order_by)
+        store.replace(element, merged)
         report.written.append(element)
         return report
     edges, identity = edge_frame(df, target)

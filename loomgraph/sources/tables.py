@@ -34,6 +34,7 @@ def scan_csv(spark: SparkSession, path: str | Sequence[str], schema: T.StructTyp
     reader = (spark.read.format("csv").option("header", "true")
               .option("ignoreLeadingWhiteSpace", "false")
               .option("ignoreTrailingWhiteSpace", "false")
+              .option("escape", "\"")
               .option("multiLine", str(multi_line).lower()))
     if schema is None:
         reader = reader.option("inferSchema", "true")
