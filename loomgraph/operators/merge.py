@@ -125,7 +125,7 @@ def match_endpoints(rows: DataFrame, lookups: Sequence[tuple[DataFrame, Mapping[
         row_cols = list(mapping.keys())
         keyset = nodes.select(*[F.col(n).alias(r) for r, n in mapping.items()])
         out = out.join(keyset, on=row_cols, how="left_semi")
-    return out
+    return out.select(*rows.columns)
 
 
 def merge_edges(existing: DataFrame | None, edges: DataFrame,
