@@ -39,7 +39,7 @@ def _check_types(existing: DataFrame, batch: DataFrame) -> None:
 
 
 def upsert(existing: DataFrame | None, batch: DataFrame, keys: Sequence[str],
-           order_by: Sequence[str] = ()) -> DataFrame:
+           order_by: Sequence[str] = (), transient: Sequence[str] = ()) -> DataFrame:
     """Insert or update ``batch`` rows into ``existing`` by ``keys``.
 
     * A null key in the batch fails the job.
@@ -50,10 +50,13 @@ def upsert(existing: DataFrame | None, batch: DataFrame, keys: Sequence[str],
     * Stored keys missing from the batch are unchanged.  New batch columns are
       added as nullable columns.
 
-    With no stored table the result is the deduplicated batch, with no join.
+    ``transient`` columns only order the batch and are not stored.  With no
+    stored table the result is the deduplicated batch, with no join.
     """
     keys = list(keys)
     batch = keep_last(require_not_null(batch, keys, "key"), keys, order_by)
+    if transient:
+        batch = batch.drop(*transient)
     if existing is None:
         return batch
     _check_types(existing, batch)
@@ -143,16 +146,19 @@ def merge_edges(existing: DataFrame | None, edges: DataFrame,
 
 
 def merge_keyed_edges(existing: DataFrame | None, edges: DataFrame, identity: Sequence[str],
-                      order_by: Sequence[str] = ()) -> DataFrame:
+                      order_by: Sequence[str] = (), transient: Sequence[str] = ()) -> DataFrame:
     """New edges by identity, with properties set only on creation.
 
     Within the batch, rows sharing an identity give one edge, from the row
     first in row order (``order_by`` first).  Identities already stored are
     skipped, so a stored edge keeps its properties.  A null in the identity
-    fails the job.
+    fails the job.  ``transient`` columns only order the batch and are not
+    stored.
     """
     identity = list(identity)
     first = keep_first(require_not_null(edges, identity, "edge key"), identity, order_by)
+    if transient:
+        first = first.drop(*transient)
     if existing is None:
         return first
     return first.join(existing.select(*identity), on=identity, how="left_anti")

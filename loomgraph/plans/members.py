@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loomgraph.operators.dedup import keep_last
-from loomgraph.operators.merge import upsert
+from loomgraph.operators.merge import key_violations, upsert
 
 KEY = "customer_id"
 STAMP = "updated_at"
@@ -63,6 +63,17 @@ def history(members: DataFrame, updates: DataFrame) -> DataFrame:
                            *values)
 
 
+def check_update_keys(updates: DataFrame) -> DataFrame:
+    """Customer keys of a change batch that break node-key uniqueness: null
+    keys and keys on more than one record, with their record counts."""
+    return key_violations(updates, [KEY])
+
+
+def check_node_keys_from_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Key report for member_updates as a batch of Customer nodes."""
+    return check_update_keys(spark.read.parquet(f"{folder.rstrip('/')}/member_updates.parquet"))
+
+
 def member_updates_upsert_from_tables(spark: SparkSession, folder: str) -> DataFrame:
     """The Customer node table after applying member_updates to members."""
     read = lambda t: spark.read.parquet(f"{folder.rstrip('/')}/{t}.parquet")
