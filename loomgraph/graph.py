@@ -34,6 +34,7 @@ _LOG_SCHEMA = T.StructType([
     T.StructField("dst_label", T.StringType(), True),
     T.StructField("op", T.StringType(), False),
     T.StructField("path", T.StringType(), False),
+    T.StructField("batch", T.StringType(), True),
 ])
 
 
@@ -88,16 +89,40 @@ class GraphStore:
         return self._log_rows
 
     def _commit(self, element: tuple, op: str, path: str) -> None:
-        kind, name, src, dst = element
+        self.commit_many([(element, op, path)])
+
+    def commit_many(self, changes: list[tuple[tuple, str, str]], batch: str | None = None) -> None:
+        """Commit several (element, op, path) changes as one log file, so they
+        become visible together; ``batch`` tags the commit (see :meth:`has_batch`)."""
         seq = (self._log()[-1][0] + 1) if self._log() else 1
-        row = (seq, kind, name, src, dst, op, path)
-        (self.spark.createDataFrame([row], _LOG_SCHEMA).coalesce(1)
+        rows = [(seq + i, *element, op, path, batch)
+                for i, (element, op, path) in enumerate(changes)]
+        if not rows:
+            rows = [(seq, "batch", batch or "", None, None, "mark", "", batch)]
+        (self.spark.createDataFrame(rows, _LOG_SCHEMA).coalesce(1)
          .write.mode("append").parquet(f"{self.root}/_log"))
-        self._log_rows = self._log() + [row]
+        self._log_rows = self._log() + rows
+
+    def has_batch(self, batch: str) -> bool:
+        """Whether a commit tagged ``batch`` is in the log (used to make
+        micro-batch writes idempotent when a batch is replayed)."""
+        return any(r[7] == batch for r in self._log())
+
+    def write_part(self, element: tuple, df: DataFrame, max_records_per_file: int | None = None
+                   ) -> str:
+        """Write ``df`` to a fresh, not yet committed part of ``element``."""
+        path = f"{self.root}/{_folder(*element)}/part-{uuid.uuid4().hex}"
+        writer = df.write.format(self.fmt).mode("errorifexists")
+        if max_records_per_file:
+            writer = writer.option("maxRecordsPerFile", max_records_per_file)
+        writer.save(path)
+        return path
 
     def _parts(self, element: tuple) -> list[str]:
         parts: list[str] = []
-        for _seq, kind, name, src, dst, op, path in self._log():
+        for _seq, kind, name, src, dst, op, path, _batch in self._log():
+            if op == "mark":
+                continue
             if (kind, name, src, dst) != tuple(element):
                 continue
             parts = [path] if op == "replace" else parts + [path]
@@ -107,8 +132,9 @@ class GraphStore:
     def elements(self) -> list[tuple[str, str, str | None, str | None]]:
         """Stored node labels and edge sets, in first-write order."""
         seen: dict[tuple, None] = {}
-        for _seq, kind, name, src, dst, _op, _path in self._log():
-            seen.setdefault((kind, name, src, dst), None)
+        for _seq, kind, name, src, dst, op, _path, _batch in self._log():
+            if op != "mark":
+                seen.setdefault((kind, name, src, dst), None)
         return list(seen)
 
     def read(self, element: tuple) -> DataFrame | None:
@@ -138,14 +164,17 @@ class GraphStore:
     # -- writing ----------------------------------------------------------
     def _write(self, element: tuple, df: DataFrame, op: str,
                max_records_per_file: int | None = None) -> str:
-        path = f"{self.root}/{_folder(*element)}/part-{uuid.uuid4().hex}"
-        writer = df.write.format(self.fmt).mode("errorifexists")
-        if max_records_per_file:
-            writer = writer.option("maxRecordsPerFile", max_records_per_file)
-        writer.save(path)
+        path = self.write_part(element, df, max_records_per_file)
         self._commit(element, op, path)
         return path
 
+    def attach(self, element: tuple, path: str, op: str = "append") -> None:
+        """Register an existing folder (a streaming file sink, for example) as
+        a part of ``element``."""
+        if op == "append" and not self._parts(element):
+            op = "replace"
+        self._commit(element, op, path)
+
     def replace(self, element: tuple, df: DataFrame, **kw) -> None:
         """Make ``df`` the whole table (written to a fresh part, then committed)."""
         self._write(element, df, "replace", **kw)
@@ -157,11 +186,7 @@ class GraphStore:
         but not committed, so readers never see it.
         """
         op = "append" if self._parts(element) else "replace"
-        path = f"{self.root}/{_folder(*element)}/part-{uuid.uuid4().hex}"
-        writer = df.write.format(self.fmt).mode("errorifexists")
-        if kw.get("max_records_per_file"):
-            writer = writer.option("maxRecordsPerFile", kw["max_records_per_file"])
-        writer.save(path)
+        path = self.write_part(element, df, kw.get("max_records_per_file"))
         if skip_empty and self.spark.read.format(self.fmt).load(path).isEmpty():
             return
         self._commit(element, op, path)
