@@ -17,6 +17,7 @@ One writer per graph is assumed.
 
 from __future__ import annotations
 
+import threading
 import uuid
 from dataclasses import dataclass
 from functools import reduce
@@ -77,9 +78,14 @@ class GraphStore:
         self.root = root.rstrip("/")
         self.fmt = fmt
         self._log_rows: list[tuple] | None = None
+        self._lock = threading.RLock()
 
     # -- commit log -------------------------------------------------------
     def _log(self) -> list[tuple]:
+        with self._lock:
+            return self._read_log()
+
+    def _read_log(self) -> list[tuple]:
         if self._log_rows is None:
             try:
                 rows = self.spark.read.schema(_LOG_SCHEMA).parquet(f"{self.root}/_log").collect()
@@ -94,14 +100,19 @@ class GraphStore:
     def commit_many(self, changes: list[tuple[tuple, str, str]], batch: str | None = None) -> None:
         """Commit several (element, op, path) changes as one log file, so they
         become visible together; ``batch`` tags the commit (see :meth:`has_batch`)."""
-        seq = (self._log()[-1][0] + 1) if self._log() else 1
-        rows = [(seq + i, *element, op, path, batch)
-                for i, (element, op, path) in enumerate(changes)]
-        if not rows:
-            rows = [(seq, "batch", batch or "", None, None, "mark", "", batch)]
-        (self.spark.createDataFrame(rows, _LOG_SCHEMA).coalesce(1)
-         .write.mode("append").parquet(f"{self.root}/_log"))
-        self._log_rows = self._log() + rows
+        with self._lock:
+            log = self._log()
+            seq = (log[-1][0] + 1) if log else 1
+            rows = []
+            for i, (element, op, path) in enumerate(changes):
+                if op == "append" and not self._parts(element):
+                    op = "replace"
+                rows.append((seq + i, *element, op, path, batch))
+            if not rows:
+                rows = [(seq, "batch", batch or "", None, None, "mark", "", batch)]
+            (self.spark.createDataFrame(rows, _LOG_SCHEMA).coalesce(1)
+             .write.mode("append").parquet(f"{self.root}/_log"))
+            self._log_rows = log + rows
 
     def has_batch(self, batch: str) -> bool:
         """Whether a commit tagged ``batch`` is in the log (used to make

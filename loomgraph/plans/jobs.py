@@ -191,28 +191,94 @@ def run_job(store: GraphStore, job: Job, reader: Reader,
     return report
 
 
-def run_jobs(store: GraphStore, jobs: Sequence[Job], reader: Reader, start: int = 0,
-             stop: int | None = None, reuse_sources: bool = True) -> list[JobReport]:
-    """Run ``jobs[start:stop]`` in order.
+def _node_phase(store: GraphStore, job: Job, df: DataFrame) -> JobReport:
+    report = JobReport(job.name)
+    if job.source.print_schema:
+        report.schema = [(f.name, f.dataType.simpleString()) for f in df.schema.fields]
+        log.info("job %s source schema: %s", job.name, report.schema)
+    target = job.target
+    element = ("node", target.label, None, None)
+    if target.check_keys:
+        check_node_keys(store, target.label, target.keys)
+    merged = upsert(store.read(element), df, target.keys, target.order_by)
+    store.commit_many([(element, "replace", store.write_part(element, merged))])
+    report.written.append(element)
+    return report
+
 
-    Node jobs are expected before edge jobs.  A source shared by several jobs
-    in the run is projected once and persisted until its last use.
+def _edge_phase(store: GraphStore, job: Job, df: DataFrame) -> JobReport:
+    report = JobReport(job.name)
+    if job.source.print_schema:
+        report.schema = [(f.name, f.dataType.simpleString()) for f in df.schema.fields]
+        log.info("job %s source schema: %s", job.name, report.schema)
+    target = job.target
+    edges, identity = edge_frame(df, target)
+    element = ("edge", target.type, target.src.label, target.dst.label)
+    merged = upsert(store.read(element), edges, identity, target.order_by)
+    store.commit_many([(element, "replace", store.write_part(element, merged))])
+    report.written.append(element)
+    return report
+
+
+def _endpoint_phase(store: GraphStore, label: str, keys: list[str],
+                    wanted: list[DataFrame]) -> None:
+    element = ("node", label, None, None)
+    union = wanted[0]
+    for w in wanted[1:]:
+        union = union.unionByName(w)
+    missing = missing_endpoint_nodes(store.read(element), union, keys)
+    store.append(element, missing, skip_empty=True)
+
+
+def run_jobs(store: GraphStore, jobs: Sequence[Job], reader: Reader, start: int = 0,
+             stop: int | None = None, reuse_sources: bool = True,
+             parallelism: int = 8) -> list[JobReport]:
+    """Run ``jobs[start:stop]``: every node job, then every edge job, then the
+    key-only nodes for missing endpoints.
+
+    Node jobs write distinct labels and edge jobs distinct edge sets, so the
+    jobs of one phase are submitted concurrently (``parallelism`` threads)
+    and Spark interleaves their tasks; each job commits on its own.  Missing
+    endpoints are added once per label after the edge phase, from the union
+    of the endpoint keys of every edge job pointing at it.  A source shared
+    by several jobs is projected once and persisted for the run.
     """
+    from concurrent.futures import ThreadPoolExecutor
+
     selected = list(jobs)[start:stop]
     uses: dict[Source, int] = {}
     for job in selected:
         uses[job.source] = uses.get(job.source, 0) + 1
-    cached: dict[Source, DataFrame] = {}
-    reports = []
-    for job in selected:
-        src = job.source
-        df = None
-        if reuse_sources and uses[src] > 1:
-            if src not in cached:
-                cached[src] = project_source(src, reader).persist()
-            df = cached[src]
-        reports.append(run_job(store, job, reader, source_df=df))
-        uses[src] -= 1
-        if src in cached and uses[src] == 0:
-            cached.pop(src).unpersist()
-    return reports
+    frames: dict[Source, DataFrame] = {}
+    cached: list[DataFrame] = []
+    for src, n in uses.items():
+        df = project_source(src, reader)
+        if reuse_sources and n > 1:
+            df = df.persist()
+            cached.append(df)
+        frames[src] = df
+    node_jobs = [j for j in selected if isinstance(j.target, NodeTarget)]
+    edge_jobs = [j for j in selected if isinstance(j.target, EdgeTarget)]
+    reports: dict[str, JobReport] = {}
+    try:
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            for report in pool.map(lambda j: _node_phase(store, j, frames[j.source]), node_jobs):
+                reports[report.name] = report
+            for report in pool.map(lambda j: _edge_phase(store, j, frames[j.source]), edge_jobs):
+                reports[report.name] = report
+            wanted: dict[str, tuple[list[str], list[DataFrame]]] = {}
+            for job in edge_jobs:
+                t = job.target
+                if not t.create_missing_endpoints:
+                    continue
+                for endpoint in (t.src, t.dst):
+                    keys = list(endpoint.node_keys())
+                    keyed = frames[job.source].select(*[F.col(c).alias(k) for k, c in endpoint.keys])
+                    wanted.setdefault(endpoint.label, (keys, []))[1].append(keyed)
+                    reports[job.name].written.append(("node", endpoint.label, None, None))
+            list(pool.map(lambda item: _endpoint_phase(store, item[0], *item[1]),
+                          wanted.items()))
+    finally:
+        for df in cached:
+            df.unpersist()
+    return [reports[j.name] for j in selected]

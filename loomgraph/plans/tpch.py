@@ -132,14 +132,14 @@ JOBS = NODE_JOBS + EDGE_JOBS
 JOBS_BY_NAME = {job.name: job for job in JOBS}
 
 
-def load(store: GraphStore, reader: Reader, start: int = 0, stop: int | None = None
-         ) -> list[JobReport]:
+def load(store: GraphStore, reader: Reader, start: int = 0, stop: int | None = None,
+         parallelism: int = 8) -> list[JobReport]:
     """Run the fourteen jobs (or ``JOBS[start:stop]``) in order into ``store``.
 
     Every job is idempotent, so rerunning the whole load over a complete or
     an interrupted one leaves the graph one uninterrupted load would leave.
     """
-    return run_jobs(store, JOBS, reader, start=start, stop=stop)
+    return run_jobs(store, JOBS, reader, start=start, stop=stop, parallelism=parallelism)
 
 
 def run_named(store: GraphStore, reader: Reader, name: str) -> JobReport:
