@@ -32,10 +32,12 @@ Reader = Callable[[str], DataFrame]
 
 @dataclass(frozen=True)
 class Partition:
-    """Write distribution of a source: hash by an output column.
+    """Declared write distribution of a source: hash by an output column.
 
-    ``number=None`` leaves the count to adaptive execution; a fixed count of
-    one (a single writer) is honoured when given.
+    It is applied only when ``number`` is given (a count of one sends the
+    load through a single writer).  Without a count the column is only
+    recorded: the upsert shuffles by the edge identity anyway, so an extra
+    hash shuffle of the whole source by one endpoint would be wasted work.
     """
 
     by: str | None = None
@@ -119,7 +121,7 @@ def jdbc_reader(spark: SparkSession, defaults: dict[str, str]) -> Reader:
 
 def project_source(source: Source, reader: Reader) -> DataFrame:
     df = project_expressions(reader(source.table), source.columns)
-    if source.partition is not None:
+    if source.partition is not None and source.partition.number is not None:
         df = partition_source(df, source.partition.number, source.partition.by)
     return df
 
