@@ -240,20 +240,28 @@ def merge_purchases(store: GraphStore, transactions: DataFrame,
 
 
 def load_graph(spark: SparkSession, store: GraphStore, names: StagedNames = StagedNames(),
-               merge_mode: bool = False, min_date: str | None = None) -> DataFrame:
+               merge_mode: bool = False, min_date: str | None = None,
+               parallelism: int = 3) -> DataFrame:
     """Load the staged tables into the purchase graph; returns stored row counts.
 
-    Nodes first (Customer, Article, Product), then IS_VARIANT_OF, then
-    PURCHASED (appended, or merged when ``merge_mode``).
+    All nodes first (Customer, Article and Product, written concurrently as
+    they are separate tables), then the edges (IS_VARIANT_OF and PURCHASED,
+    also concurrently); PURCHASED is appended, or merged when ``merge_mode``.
     """
+    from concurrent.futures import ThreadPoolExecutor
+
     articles = scan_catalog_table(spark, names.articles)
-    load_customers(store, scan_catalog_table(spark, names.customers))
-    load_articles(store, articles)
-    load_products(store, articles)
-    load_variants(store, articles)
+    customers = scan_catalog_table(spark, names.customers)
     transactions = scan_catalog_table(spark, names.transactions)
-    if merge_mode:
-        merge_purchases(store, transactions, min_date)
-    else:
-        append_purchases(store, transactions, min_date)
+    purchases = merge_purchases if merge_mode else append_purchases
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        list(pool.map(lambda step: step(), [
+            lambda: load_customers(store, customers),
+            lambda: load_articles(store, articles),
+            lambda: load_products(store, articles),
+        ]))
+        list(pool.map(lambda step: step(), [
+            lambda: load_variants(store, articles),
+            lambda: purchases(store, transactions, min_date),
+        ]))
     return store.counts()
