@@ -4,8 +4,6 @@ import itertools
 import math
 import random
 
-from pyspark.sql import functions as F
-
 from loomgraph.plans import sketches
 
 
