@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from loomgraph.graph import GraphStore
 from loomgraph.operators.merge import edges_by_type
 from loomgraph.plans import tpch
-from loomgraph.plans.jobs import parquet_reader
+from loomgraph.plans.jobs import parquet_reader, run_jobs
 from loomgraph.session import scratch_path
 
 
@@ -48,9 +48,9 @@ def segment_order_value_from_tables(spark: SparkSession, folder: str) -> DataFra
     """Load Customer, Order and ORDERED from Parquet tables in ``folder``, then
     answer :func:`segment_order_value` over that graph."""
     store = GraphStore(spark, scratch_path(spark, "warehouse-graph"))
-    reader = parquet_reader(spark, folder)
-    for name in ("tpch_customer_nodes", "tpch_order_nodes", "tpch_ordered_edges"):
-        tpch.run_named(store, reader, name)
+    jobs = [tpch.JOBS_BY_NAME[name]
+            for name in ("tpch_customer_nodes", "tpch_order_nodes", "tpch_ordered_edges")]
+    run_jobs(store, jobs, parquet_reader(spark, folder))
     return segment_order_value(store)
 
 
