@@ -32,3 +32,23 @@ def test_key_only_part_reads_with_nulls(spark, tmp_path):
     store.append(NODE, spark.createDataFrame([(2,)], "k long"))
     assert sorted(tuple(r) for r in store.read(NODE).select("k", "v").collect()) == [
         (1, "a"), (2, None)]
+
+
+def test_part_written_without_commit_is_invisible(spark, tmp_path):
+    store = GraphStore(spark, str(tmp_path / "g"))
+    store.replace(NODE, spark.createDataFrame([(1, "a")], "k long, v string"))
+    # A job that stopped after writing its part but before committing it.
+    store.write_part(NODE, spark.createDataFrame([(9, "z")], "k long, v string"))
+    reopened = GraphStore(spark, str(tmp_path / "g"))
+    assert [tuple(r) for r in reopened.read(NODE).collect()] == [(1, "a")]
+    reopened.replace(NODE, spark.createDataFrame([(1, "b")], "k long, v string"))
+    assert [tuple(r) for r in reopened.read(NODE).collect()] == [(1, "b")]
+
+
+def test_batch_tags_make_replays_detectable(spark, tmp_path):
+    store = GraphStore(spark, str(tmp_path / "g"))
+    assert not store.has_batch("load-7")
+    path = store.write_part(NODE, spark.createDataFrame([(1, "a")], "k long, v string"))
+    store.commit_many([(NODE, "append", path)], batch="load-7")
+    assert GraphStore(spark, str(tmp_path / "g")).has_batch("load-7")
+    assert store.read(NODE).count() == 1
