@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -71,3 +71,13 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     if base.startswith("file:"):
         base = base[len("file:"):]
     return os.path.join(base, f"{purpose}-{uuid.uuid4().hex[:12]}")
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """The rows of ``df``, written once as Parquet under the shared checkpoint
+    folder and read from there: later steps neither recompute them nor depend
+    on the executors that made them."""
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
