@@ -89,7 +89,9 @@ class GraphStore:
         if self._log_rows is None:
             try:
                 rows = self.spark.read.schema(_LOG_SCHEMA).parquet(f"{self.root}/_log").collect()
-            except AnalysisException:
+            except AnalysisException as error:
+                if error.getCondition() != "PATH_NOT_FOUND":
+                    raise  # an unreadable log is no empty graph
                 rows = []
             self._log_rows = sorted(tuple(r) for r in rows)
         return self._log_rows

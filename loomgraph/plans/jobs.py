@@ -114,9 +114,16 @@ def parquet_reader(spark: SparkSession, folder: str) -> Reader:
     return lambda table: spark.read.parquet(f"{folder.rstrip('/')}/{table.lower()}.parquet")
 
 
-def jdbc_reader(spark: SparkSession, defaults: dict[str, str]) -> Reader:
-    """Read table ``NAME`` through JDBC with shared connection ``defaults``."""
-    return lambda table: scan_external_table(spark, "jdbc", {"dbtable": table}, defaults)
+def jdbc_reader(spark: SparkSession, defaults: dict[str, str],
+                tables: dict[str, dict[str, str]] | None = None) -> Reader:
+    """Read table ``NAME`` through JDBC with shared connection ``defaults``.
+
+    ``tables`` adds options of single tables, such as ``partitionColumn``,
+    ``lowerBound``, ``upperBound`` and ``numPartitions``, which split a read over tasks.
+    """
+    own = tables or {}
+    return lambda table: scan_external_table(
+        spark, "jdbc", {"dbtable": table, **own.get(table, {})}, defaults)
 
 
 def project_source(source: Source, reader: Reader) -> DataFrame:

@@ -12,9 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from loomgraph.graph import GraphStore
 from loomgraph.operators.dedup import keep_last
 from loomgraph.operators.merge import key_violations, upsert
+from loomgraph.session import scratch_path
 
+CUSTOMER = ("node", "Customer", None, None)
+QUARANTINE = ("node", "MemberUpdateQuarantine", None, None)
 KEY = "customer_id"
 STAMP = "updated_at"
 
@@ -75,10 +79,14 @@ def check_node_keys_from_tables(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def member_updates_upsert_from_tables(spark: SparkSession, folder: str) -> DataFrame:
-    """The Customer node table after applying member_updates to members."""
+    """Apply member_updates to members: stores the Customer node table and the
+    quarantined keyless records, and returns the stored nodes."""
     read = lambda t: spark.read.parquet(f"{folder.rstrip('/')}/{t}.parquet")
-    nodes, _quarantined = apply_updates(read("members"), read("member_updates"))
-    return nodes
+    store = GraphStore(spark, scratch_path(spark, "members"))
+    nodes, quarantined = apply_updates(read("members"), read("member_updates"))
+    store.replace(CUSTOMER, nodes)
+    store.replace(QUARANTINE, quarantined)
+    return store.read(CUSTOMER)
 
 
 def member_history_from_tables(spark: SparkSession, folder: str) -> DataFrame:

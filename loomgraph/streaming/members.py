@@ -8,11 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from loomgraph.graph import GraphStore
 from loomgraph.operators.dedup import keep_last
-
-CUSTOMER = ("node", "Customer", None, None)
-QUARANTINE = ("node", "MemberUpdateQuarantine", None, None)
-KEY = "customer_id"
-STAMP = "updated_at"
+from loomgraph.plans.members import CUSTOMER, KEY, QUARANTINE, STAMP
 
 
 def upsert_member_stream(updates: DataFrame, store: GraphStore, checkpoint: str,
@@ -26,7 +22,7 @@ def upsert_member_stream(updates: DataFrame, store: GraphStore, checkpoint: str,
     overwrites a newer one.  Keyless records go to a quarantine table.
     """
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        tag = f"member-updates-{batch_id}"
+        tag = f"member-updates-{checkpoint}-{batch_id}"  # numbers restart with each checkpoint
         if store.has_batch(tag):
             return
         values = [c for c in batch.columns if c not in (KEY, STAMP)]
