@@ -13,6 +13,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -81,3 +82,10 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     path = f"{checkpoint_dir(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def broadcast_if_small(rows: DataFrame, most: int = 500_000) -> DataFrame:
+    """``rows`` marked for a broadcast join if they are at most ``most``, else as they
+    are, for a join by shuffle.  They are counted here, so store them first; meant for
+    rows of a few numbers each."""
+    return F.broadcast(rows) if rows.limit(most + 1).count() <= most else rows
