@@ -17,7 +17,7 @@ from loomgraph.llm.jaccard_join import join_similar
 from loomgraph.llm.packing import pack, tokenize_pieces
 from loomgraph.llm.quality import select_quality
 from loomgraph.llm.secret_scan import scan_secrets
-from loomgraph.session import stored
+from loomgraph.session import broadcast_if_small, stored
 
 #: Stands in the text where a secret was.
 REDACTED = "[secret]"
@@ -30,8 +30,8 @@ def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near duplicates, keep the document with the smallest id."""
-    others = join_similar(docs).where("doc_id != class_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    others = stored(join_similar(docs).where("doc_id != class_id").select("doc_id"), "copies")
+    return docs.join(broadcast_if_small(others), "doc_id", "left_anti").select(docs.columns)
 
 
 def drop_leaked(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from loomgraph.llm import words as W
 from loomgraph.llm.blocks import link_members, similar_sets, similar_sketches
 from loomgraph.operators.components import connected_components
-from loomgraph.session import stored
+from loomgraph.session import broadcast_if_small, stored
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -129,9 +129,9 @@ def join_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                    .agg(F.min("row").alias("node"), F.count("*").alias("weight")), "sets")
     sets = nodes.join(rows.withColumnRenamed("row", "node").drop("set_a", "set_b"), "node")
     candidates = connected_components(_candidate_links(sets.select("node", "sketch")), "node", "root")
-    members = (sets.select("node", "weight", "id", "key", "salted")
-               .join(candidates.withColumnRenamed("component", "group"), "node"))
-    texts = source.withColumnRenamed("id", "own").join(members, ["key", "salted"]).where(F.col("own").eqNullSafe(F.col("id")))
+    members = stored(sets.select("node", "weight", "id", "key", "salted")
+                     .join(candidates.withColumnRenamed("component", "group"), "node"), "members")
+    texts = source.withColumnRenamed("id", "own").join(broadcast_if_small(members), ["key", "salted"]).where(F.col("own").eqNullSafe(F.col("id")))
     links = stored(link_members(texts.select("group", "node", "weight", "text").mapInArrow(
         _list_shingles, "group bigint, node bigint, weight bigint, payload array<bigint>"), similar_sets(SIMILARITY)), "links")
     classes = connected_components(links, "node", "root")
