@@ -24,8 +24,10 @@ from loomgraph.session import stored
 
 CAPACITY = 4096
 END_ID = 1
-#: Stretches and word parts that one worker process remembers: a few hundred MB.
-_REMEMBERED = 900_000
+#: Stretches, and word parts, that one worker process remembers: under 100 MB together.
+_REMEMBERED = 200_000
+#: Longer ones, in characters, are encoded each time.
+_LONGEST = 64
 
 #: Text that the quick path splits like the tokenizer: printable ASCII and the
 #: letters of Latin-1, which have one lower case and no other normal form.
@@ -55,12 +57,15 @@ class WordIds(dict):
             ids = b"".join([self._parts.get(p) or self._part(p) for p in _PARTS.findall(stretch.lower())])
         else:
             ids = _packed(self._tokenizer.encode(stretch, add_special_tokens=False).ids)
-        self[stretch] = ids
+        if len(stretch) <= _LONGEST:
+            self[stretch] = ids
         return ids
 
     def _part(self, part: str) -> bytes:
         spelled = part if part.isascii() else part.encode().decode("latin-1").translate(_SPELLED)
-        ids = self._parts[part] = b"".join([self._spelled_ids[t.id] for t in self._tokenizer.model.tokenize(spelled)])
+        ids = b"".join([self._spelled_ids[t.id] for t in self._tokenizer.model.tokenize(spelled)])
+        if len(part) <= _LONGEST:
+            self._parts[part] = ids
         return ids
 
     def encode(self, text: str) -> bytes:
