@@ -120,9 +120,17 @@ def daily_channel_sales(t: RetailTables) -> DataFrame:
                  F.countDistinct("customer_id").alias("buyers")))
 
 
+def _frequent(rows: DataFrame, item: str, least: int) -> DataFrame:
+    """The rows whose item has at least ``least`` rows: others cannot be in a pair that
+    shares so many groups."""
+    often = rows.groupBy(item).agg(F.count("*").alias("n")).where(F.col("n") >= least)
+    return rows.join(often, item, "left_semi")
+
+
 def co_purchased_articles(t: RetailTables, min_baskets: int = 2) -> DataFrame:
     """Article pairs bought in the same basket (customer, day), with basket counts."""
     items = _dated(t).select("customer_id", "t_dat", "article_id").distinct()
+    items = _frequent(items, "article_id", min_baskets)
     return (pair_counts(items, ["customer_id", "t_dat"], "article_id")
             .where(F.col("groups") >= min_baskets)
             .select(F.col("item_a").alias("article_a"), F.col("item_b").alias("article_b"),
@@ -198,7 +206,7 @@ def product_jaccard_pairs(t: RetailTables, min_common: int = 3) -> DataFrame:
     buyers = (matched_lines(t).select("customer_id", "article_id")
               .join(products, "article_id").select("customer_id", "product_code").distinct())
     sizes = buyers.groupBy("product_code").agg(F.count(F.lit(1)).alias("n"))
-    common = (pair_counts(buyers, ["customer_id"], "product_code")
+    common = (pair_counts(_frequent(buyers, "product_code", min_common), ["customer_id"], "product_code")
               .where(F.col("groups") >= min_common))
     return (common
             .join(sizes.select(F.col("product_code").alias("item_a"), F.col("n").alias("na")),
