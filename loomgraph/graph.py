@@ -181,13 +181,6 @@ class GraphStore:
         self._commit(element, op, path)
         return path
 
-    def attach(self, element: tuple, path: str, op: str = "append") -> None:
-        """Register an existing folder (a streaming file sink, for example) as
-        a part of ``element``."""
-        if op == "append" and not self._parts(element):
-            op = "replace"
-        self._commit(element, op, path)
-
     def replace(self, element: tuple, df: DataFrame, **kw) -> None:
         """Make ``df`` the whole table (written to a fresh part, then committed)."""
         self._write(element, df, "replace", **kw)

@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from loomgraph.functions.casts import require_not_null
@@ -39,7 +39,8 @@ def _check_types(existing: DataFrame, batch: DataFrame) -> None:
 
 
 def upsert(existing: DataFrame | None, batch: DataFrame, keys: Sequence[str],
-           order_by: Sequence[str] = (), transient: Sequence[str] = ()) -> DataFrame:
+           order_by: Sequence[str] = (), transient: Sequence[str] = (),
+           counted: Observation | None = None) -> DataFrame:
     """Insert or update ``batch`` rows into ``existing`` by ``keys``.
 
     * A null key in the batch fails the job.
@@ -51,12 +52,15 @@ def upsert(existing: DataFrame | None, batch: DataFrame, keys: Sequence[str],
       added as nullable columns.
 
     ``transient`` columns only order the batch and are not stored.  With no
-    stored table the result is the deduplicated batch, with no join.
+    stored table the result is the deduplicated batch, with no join.  ``counted``
+    observes the number of batch keys as ``rows``.
     """
     keys = list(keys)
     batch = keep_last(require_not_null(batch, keys, "key"), keys, order_by)
     if transient:
         batch = batch.drop(*transient)
+    if counted is not None:
+        batch = batch.observe(counted, F.count(F.lit(1)).alias("rows"))
     if existing is None:
         return batch
     _check_types(existing, batch)

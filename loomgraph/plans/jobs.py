@@ -15,9 +15,11 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from loomgraph.graph import GraphStore
@@ -104,9 +106,12 @@ class Job:
 
 @dataclass
 class JobReport:
+    """What a job did; ``superseded`` counts source rows that lost their key to another row."""
+
     name: str
     schema: list[tuple[str, str]] = field(default_factory=list)
     written: list[tuple] = field(default_factory=list)
+    superseded: int = 0
 
 
 def parquet_reader(spark: SparkSession, folder: str) -> Reader:
@@ -146,15 +151,6 @@ def edge_frame(df: DataFrame, target: EdgeTarget) -> tuple[DataFrame, list[str]]
     return edges, identity
 
 
-def add_endpoints(store: GraphStore, endpoint: Endpoint, df: DataFrame) -> None:
-    """Append key-only nodes for endpoint keys of ``df`` that have no node."""
-    keys = list(endpoint.node_keys())
-    element = ("node", endpoint.label, None, None)
-    wanted = df.select(*[F.col(c).alias(k) for k, c in endpoint.keys])
-    missing = missing_endpoint_nodes(store.read(element), wanted, keys)
-    store.append(element, missing, skip_empty=True)
-
-
 def check_node_keys(store: GraphStore, label: str, keys: Sequence[str]) -> None:
     """Enforce the uniqueness constraint of a label on the stored table."""
     nodes = store.nodes(label)
@@ -165,78 +161,43 @@ def check_node_keys(store: GraphStore, label: str, keys: Sequence[str]) -> None:
         raise ValueError(f"node key constraint of {label} violated: {bad}")
 
 
-def run_job(store: GraphStore, job: Job, reader: Reader,
-            source_df: DataFrame | None = None) -> JobReport:
-    """Run one job: project, upsert into its table, add missing endpoints."""
-    df = source_df if source_df is not None else project_source(job.source, reader)
+def _write_table(store: GraphStore, job: Job, df: DataFrame) -> tuple[JobReport, tuple]:
+    """Upsert a job's projected rows into a new part of its table; returns the report
+    and the change to commit."""
     report = JobReport(job.name)
     if job.source.print_schema:
         report.schema = [(f.name, f.dataType.simpleString()) for f in df.schema.fields]
         log.info("job %s source schema: %s", job.name, report.schema)
     target = job.target
     if isinstance(target, NodeTarget):
+        rows, identity = df, list(target.keys)
         element = ("node", target.label, None, None)
-        existing = store.read(element)
         if target.check_keys:
-            # The upsert keeps one row per key, so the result is unique when
-            # the stored table is; only a stored table needs checking.
             check_node_keys(store, target.label, target.keys)
-        merged = upsert(existing, df, target.keys, target.order_by)
-        store.replace(element, merged)
-        report.written.append(element)
-        return report
-    edges, identity = edge_frame(df, target)
-    element = ("edge", target.type, target.src.label, target.dst.label)
-    merged = upsert(store.read(element), edges, identity, target.order_by)
-    store.replace(element, merged)
-    report.written.append(element)
-    if target.create_missing_endpoints:
-        stored = store.read(element)
-        for side, endpoint in (("src", target.src), ("dst", target.dst)):
-            keyed = Endpoint(endpoint.label,
-                             tuple((k, f"{side}_{k}") for k, _ in endpoint.keys))
-            add_endpoints(store, keyed, stored)
-            report.written.append(("node", endpoint.label, None, None))
-    return report
-
-
-def _node_phase(store: GraphStore, job: Job, df: DataFrame) -> JobReport:
-    report = JobReport(job.name)
-    if job.source.print_schema:
-        report.schema = [(f.name, f.dataType.simpleString()) for f in df.schema.fields]
-        log.info("job %s source schema: %s", job.name, report.schema)
-    target = job.target
-    element = ("node", target.label, None, None)
-    if target.check_keys:
-        check_node_keys(store, target.label, target.keys)
-    merged = upsert(store.read(element), df, target.keys, target.order_by)
-    store.commit_many([(element, "replace", store.write_part(element, merged))])
+    else:
+        rows, identity = edge_frame(df, target)
+        element = ("edge", target.type, target.src.label, target.dst.label)
+    # Both counts are taken while the table is written.
+    read, kept = Observation(), Observation()
+    merged = upsert(store.read(element), rows.observe(read, F.count(F.lit(1)).alias("rows")),
+                    identity, target.order_by, counted=kept)
+    path = store.write_part(element, merged)
+    report.superseded = read.get["rows"] - kept.get["rows"]
+    if report.superseded:
+        log.warning("job %s: %d source rows were superseded by another row with the same key",
+                    job.name, report.superseded)
     report.written.append(element)
-    return report
+    return report, (element, "replace", path)
 
 
-def _edge_phase(store: GraphStore, job: Job, df: DataFrame) -> JobReport:
-    report = JobReport(job.name)
-    if job.source.print_schema:
-        report.schema = [(f.name, f.dataType.simpleString()) for f in df.schema.fields]
-        log.info("job %s source schema: %s", job.name, report.schema)
-    target = job.target
-    edges, identity = edge_frame(df, target)
-    element = ("edge", target.type, target.src.label, target.dst.label)
-    merged = upsert(store.read(element), edges, identity, target.order_by)
-    store.commit_many([(element, "replace", store.write_part(element, merged))])
-    report.written.append(element)
-    return report
-
-
-def _endpoint_phase(store: GraphStore, label: str, keys: list[str],
-                    wanted: list[DataFrame]) -> None:
+def _write_endpoints(store: GraphStore, label: str, keys: list[str],
+                     wanted: list[DataFrame]) -> list[tuple]:
+    """Write key-only nodes for the ``wanted`` keys that have no node; returns the change to commit."""
     element = ("node", label, None, None)
-    union = wanted[0]
-    for w in wanted[1:]:
-        union = union.unionByName(w)
-    missing = missing_endpoint_nodes(store.read(element), union, keys)
-    store.append(element, missing, skip_empty=True)
+    missing = missing_endpoint_nodes(store.read(element), reduce(DataFrame.unionByName, wanted), keys)
+    path = store.write_part(element, missing)
+    empty = store.spark.read.format(store.fmt).load(path).isEmpty()
+    return [] if empty else [(element, "append", path)]
 
 
 def run_jobs(store: GraphStore, jobs: Sequence[Job], reader: Reader, start: int = 0,
@@ -247,13 +208,11 @@ def run_jobs(store: GraphStore, jobs: Sequence[Job], reader: Reader, start: int
 
     Node jobs write distinct labels and edge jobs distinct edge sets, so the
     jobs of one phase are submitted concurrently (``parallelism`` threads)
-    and Spark interleaves their tasks; each job commits on its own.  Missing
-    endpoints are added once per label after the edge phase, from the union
-    of the endpoint keys of every edge job pointing at it.  A source shared
+    and Spark interleaves their tasks; the tables of a phase are committed together.
+    Missing endpoints are added once per label after the edge phase, from the
+    keys in the edge tables just written.  A source shared
     by several jobs is projected once and persisted for the run.
     """
-    from concurrent.futures import ThreadPoolExecutor
-
     selected = list(jobs)[start:stop]
     uses: dict[Source, int] = {}
     for job in selected:
@@ -271,23 +230,31 @@ def run_jobs(store: GraphStore, jobs: Sequence[Job], reader: Reader, start: int
     reports: dict[str, JobReport] = {}
     try:
         with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-            for report in pool.map(lambda j: _node_phase(store, j, frames[j.source]), node_jobs):
-                reports[report.name] = report
-            for report in pool.map(lambda j: _edge_phase(store, j, frames[j.source]), edge_jobs):
-                reports[report.name] = report
+            for phase in (node_jobs, edge_jobs):
+                done = list(pool.map(lambda j: _write_table(store, j, frames[j.source]), phase))
+                if done:
+                    store.commit_many([change for _, change in done])
+                reports |= {report.name: report for report, _ in done}
             wanted: dict[str, tuple[list[str], list[DataFrame]]] = {}
             for job in edge_jobs:
                 t = job.target
                 if not t.create_missing_endpoints:
                     continue
-                for endpoint in (t.src, t.dst):
+                edges = store.edges(t.src.label, t.type, t.dst.label)
+                for side, endpoint in (("src", t.src), ("dst", t.dst)):
                     keys = list(endpoint.node_keys())
-                    keyed = frames[job.source].select(*[F.col(c).alias(k) for k, c in endpoint.keys])
+                    keyed = edges.select(*[F.col(f"{side}_{k}").alias(k) for k in keys])
                     wanted.setdefault(endpoint.label, (keys, []))[1].append(keyed)
                     reports[job.name].written.append(("node", endpoint.label, None, None))
-            list(pool.map(lambda item: _endpoint_phase(store, item[0], *item[1]),
-                          wanted.items()))
+            added = list(pool.map(lambda item: _write_endpoints(store, item[0], *item[1]), wanted.items()))
+            if any(added):
+                store.commit_many([change for changes in added for change in changes])
     finally:
         for df in cached:
             df.unpersist()
     return [reports[j.name] for j in selected]
+
+
+def run_job(store: GraphStore, job: Job, reader: Reader) -> JobReport:
+    """Run one job: project, upsert into its table, add missing endpoints."""
+    return run_jobs(store, [job], reader)[0]

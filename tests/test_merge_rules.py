@@ -7,12 +7,14 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from loomgraph.functions.casts import add_uuid, cast_long, content_key
+from loomgraph.graph import GraphStore
 from loomgraph.operators.dedup import dedup_by_key, keep_last
 from loomgraph.operators.merge import (
     add_missing_endpoints, edges_by_type, key_violations, match_endpoints, merge_edges,
     merge_keyed_edges, upsert,
 )
 from loomgraph.operators.projection import filter_min_date
+from loomgraph.plans.jobs import Job, NodeTarget, Source, run_job
 from tests.helpers import assert_same_rows
 
 
@@ -151,3 +153,14 @@ def test_content_key_treats_null_as_empty(spark):
     got = df.select(content_key("a", "b")).first()[0]
     import hashlib
     assert got == hashlib.md5(b"x|").hexdigest()
+
+
+def test_job_reports_rows_that_lost_their_key_on_a_first_load(spark, tmp_path):
+    tables = {"T": spark.createDataFrame([(1, "a"), (1, "b"), (2, "c")], "k long, v string"),
+              "EMPTY": spark.createDataFrame([], "k long, v string")}
+    store = GraphStore(spark, str(tmp_path / "g"))
+    columns = (("k", "k"), ("v", "v"))
+    for table, superseded, stored in (("T", 1, 2), ("EMPTY", 0, 2)):
+        job = Job("load", Source(table, columns), NodeTarget("Thing", ("k",)))
+        assert run_job(store, job, tables.get).superseded == superseded
+        assert store.nodes("Thing").count() == stored
