@@ -63,8 +63,11 @@ def tag_purchases(t: RetailTables) -> DataFrame:
     """
     members = t.members.select("customer_id", F.lit(True).alias("__known_c"))
     articles = t.articles.select("article_id").distinct().withColumn("__known_a", F.lit(True))
-    tagged = (t.purchases.join(members, "customer_id", "left")
-              .join(articles, "article_id", "left"))
+    # Lines without a key need no lookup; in the joins they would all meet in one task.
+    keyed = F.col("customer_id").isNotNull() & F.col("article_id").isNotNull()
+    tagged = (t.purchases.where(keyed).join(members, "customer_id", "left")
+              .join(articles, "article_id", "left")
+              .unionByName(t.purchases.where(~keyed), allowMissingColumns=True))
     reason = (F.when(F.col("customer_id").isNull(), "null_customer")
               .when(F.col("article_id").isNull(), "null_article")
               .when(F.col("__known_c").isNull(), "unknown_customer")
@@ -93,14 +96,16 @@ def reference_integrity(t: RetailTables) -> DataFrame:
     """Null, dangling and valid rows for each reference between the raw tables."""
     def one(label: str, referring: DataFrame, column: str, target: DataFrame, key: str):
         keys = target.select(F.col(key).alias(column)).distinct().withColumn("__hit", F.lit(True))
-        j = referring.select(column).join(keys, column, "left")
+        # One row per key before the join, so that no frequent key meets in one task.
+        j = referring.groupBy(column).agg(F.count(F.lit(1)).alias("n")).join(keys, column, "left")
         dangling = F.col(column).isNotNull() & F.col("__hit").isNull()
+        rows = lambda which: F.coalesce(F.sum(F.when(which, F.col("n"))), F.lit(0))
         return j.agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.count(F.when(F.col(column).isNull(), 1)).alias("null_rows"),
-            F.count(F.when(dangling, 1)).alias("dangling_rows"),
-            F.count(F.when(F.col("__hit"), 1)).alias("valid_rows"),
-            F.countDistinct(F.when(dangling, F.col(column))).alias("dangling_keys"),
+            rows(F.lit(True)).alias("rows"),
+            rows(F.col(column).isNull()).alias("null_rows"),
+            rows(dangling).alias("dangling_rows"),
+            rows(F.col("__hit")).alias("valid_rows"),
+            F.count_if(dangling).alias("dangling_keys"),
         ).select(F.lit(label).alias("reference"), "rows", "null_rows", "dangling_rows",
                  "valid_rows", "dangling_keys")
     return reduce(DataFrame.unionByName, [
@@ -255,6 +260,26 @@ def customer_next_purchase_gap(t: RetailTables) -> DataFrame:
                            / (F.col("days") - 1)))
 
 
+def cohort_retention(t: RetailTables) -> DataFrame:
+    """Share of each month's new buyers who buy again, for every later month up to the last.
+
+    A member belongs to the month of its first line; months without a buyer give 0."""
+    months = (t.purchases.where(F.col("t_dat").isNotNull())
+              .join(t.members.select("customer_id"), "customer_id", "left_semi")
+              .select("customer_id", F.trunc("t_dat", "month").alias("month")).distinct())
+    first = months.groupBy("customer_id").agg(F.min("month").alias("cohort_month"))
+    active = (months.join(first, "customer_id").groupBy("cohort_month", "month")
+              .agg(F.count(F.lit(1)).alias("active")))
+    sizes = first.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("members"))
+    last = months.select(F.max("month")).scalar()
+    grid = sizes.select("cohort_month", "members", F.explode(F.sequence(
+        F.col("cohort_month"), last, F.expr("INTERVAL 1 MONTH"))).alias("month"))
+    counted = F.coalesce("active", F.lit(0))
+    return grid.join(active, ["cohort_month", "month"], "left").select(
+        "cohort_month", F.months_between("month", "cohort_month").cast("int").alias("months_since"),
+        "members", counted.alias("active"), (counted / F.col("members")).alias("retention"))
+
+
 # -- folder entry points -----------------------------------------------------
 
 def match_endpoints_from_tables(spark: SparkSession, folder: str) -> DataFrame:
@@ -302,6 +327,10 @@ def customer_next_purchase_gap_from_tables(spark: SparkSession, folder: str) ->
     return customer_next_purchase_gap(read_tables(spark, folder))
 
 
+def cohort_retention_from_tables(spark: SparkSession, folder: str) -> DataFrame:
+    return cohort_retention(read_tables(spark, folder))
+
+
 def purchases_quarantine_from_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Rejected purchase lines with their reason (accepted ones are written too)."""
     from loomgraph.session import scratch_path

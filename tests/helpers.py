@@ -10,7 +10,7 @@ import duckdb
 SQL_DIR = os.path.join(os.path.dirname(os.path.dirname(os.path.abspath(__file__))),
                        "loomgraph", "plans", "sql")
 TABLES = ("region", "nation", "customer", "supplier", "part", "orders", "lineitem",
-          "articles", "members", "member_updates", "purchases")
+          "articles", "members", "member_updates", "purchases", "partsupp", "supply_lines")
 
 
 def sql_text(name: str) -> str:
