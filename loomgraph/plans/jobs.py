@@ -97,11 +97,24 @@ class EdgeTarget:
     create_missing_endpoints: bool = True
 
 
+@dataclass(frozen=True)
+class TableTarget:
+    """Write the projected rows through a Spark data source outside the graph, such as ``jdbc``.
+
+    ``options`` name the table and its connection, and may set the ``batchsize`` of a
+    database write; ``mode`` is one of Spark's save modes.
+    """
+
+    format: str
+    options: tuple[tuple[str, str], ...]
+    mode: str = "append"
+
+
 @dataclass(frozen=True)
 class Job:
     name: str
     source: Source
-    target: NodeTarget | EdgeTarget
+    target: NodeTarget | EdgeTarget | TableTarget
 
 
 @dataclass
@@ -161,13 +174,25 @@ def check_node_keys(store: GraphStore, label: str, keys: Sequence[str]) -> None:
         raise ValueError(f"node key constraint of {label} violated: {bad}")
 
 
-def _write_table(store: GraphStore, job: Job, df: DataFrame) -> tuple[JobReport, tuple]:
-    """Upsert a job's projected rows into a new part of its table; returns the report
-    and the change to commit."""
+def _new_report(job: Job, df: DataFrame) -> JobReport:
     report = JobReport(job.name)
     if job.source.print_schema:
         report.schema = [(f.name, f.dataType.simpleString()) for f in df.schema.fields]
         log.info("job %s source schema: %s", job.name, report.schema)
+    return report
+
+
+def _write_outside(job: Job, df: DataFrame) -> JobReport:
+    """Write a job's projected rows to the data source that its target names."""
+    target = job.target
+    df.write.format(target.format).options(**dict(target.options)).mode(target.mode).save()
+    return _new_report(job, df)
+
+
+def _write_table(store: GraphStore, job: Job, df: DataFrame) -> tuple[JobReport, tuple]:
+    """Upsert a job's projected rows into a new part of its table; returns the report
+    and the change to commit."""
+    report = _new_report(job, df)
     target = job.target
     if isinstance(target, NodeTarget):
         rows, identity = df, list(target.keys)
@@ -203,8 +228,8 @@ def _write_endpoints(store: GraphStore, label: str, keys: list[str],
 def run_jobs(store: GraphStore, jobs: Sequence[Job], reader: Reader, start: int = 0,
              stop: int | None = None, reuse_sources: bool = True,
              parallelism: int = 8) -> list[JobReport]:
-    """Run ``jobs[start:stop]``: every node job, then every edge job, then the
-    key-only nodes for missing endpoints.
+    """Run ``jobs[start:stop]``: every job that writes outside the graph, every node
+    job, every edge job, then the key-only nodes for missing endpoints.
 
     Node jobs write distinct labels and edge jobs distinct edge sets, so the
     jobs of one phase are submitted concurrently (``parallelism`` threads)
@@ -227,9 +252,12 @@ def run_jobs(store: GraphStore, jobs: Sequence[Job], reader: Reader, start: int
         frames[src] = df
     node_jobs = [j for j in selected if isinstance(j.target, NodeTarget)]
     edge_jobs = [j for j in selected if isinstance(j.target, EdgeTarget)]
+    table_jobs = [j for j in selected if isinstance(j.target, TableTarget)]
     reports: dict[str, JobReport] = {}
     try:
         with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            outside = pool.map(lambda j: _write_outside(j, frames[j.source]), table_jobs)
+            reports |= {report.name: report for report in outside}
             for phase in (node_jobs, edge_jobs):
                 done = list(pool.map(lambda j: _write_table(store, j, frames[j.source]), phase))
                 if done:

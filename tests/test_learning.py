@@ -1,13 +1,16 @@
 """Learning jobs on purchase lines built here (customers and articles are made up)."""
 
 import datetime as dt
+import os
 import random
+from dataclasses import replace
 
+import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
-from loomgraph.plans import learning
-from loomgraph.plans.purchase_reports import RetailTables
+from loomgraph.plans import forecast, learning
+from loomgraph.plans.purchase_reports import RetailTables, matched_lines, read_tables
 
 START = dt.date(2020, 6, 1)
 
@@ -35,11 +38,13 @@ def tables(spark, seed=4, customers=300, days=70):
     return RetailTables(purchases, members, articles, None)
 
 
-def test_recommendations_not_worse_than_recent_best_sellers(spark):
-    t = tables(spark)
-    recs = learning.article_recommendations(t)
+@pytest.mark.parametrize("folder", [None, "sf0.001", "sf0.01"])
+def test_recommendations_not_worse_than_recent_best_sellers(spark, data_dir, folder):
+    t = read_tables(spark, os.path.join(data_dir, folder)) if folder else tables(spark)
+    recs = learning.article_recommendations(t).persist()
     assert recs.groupBy("customer_id").count().where("count <> 12").count() == 0
-    last = START + dt.timedelta(days=69)
+    t = replace(t, purchases=matched_lines(t))
+    last = t.purchases.agg(F.max("t_dat")).first()[0]
     test = t.purchases.where(F.col("t_dat") > F.lit(last - dt.timedelta(days=7)))
     prior = t.purchases.where((F.col("t_dat") <= F.lit(last - dt.timedelta(days=7)))
                               & (F.col("t_dat") > F.lit(last - dt.timedelta(days=14))))
@@ -76,3 +81,17 @@ def test_embeddings_and_segments_cover_nodes(spark):
     assert kinds == {"customer", "article"}
     seg = learning.customer_segments(t, k=3)
     assert seg.count() == 80 and seg.select("segment").distinct().count() <= 3
+
+
+def test_demand_forecast_beats_last_week(spark, data_dir, tmp_path):
+    t = read_tables(spark, os.path.join(data_dir, "sf0.01"))
+    got = forecast.article_demand_forecast(t.purchases, t.articles, str(tmp_path / "model"))
+    lines = t.purchases.join(t.articles, "article_id", "left_semi").where("t_dat is not null")
+    last = lines.agg(F.max("t_dat")).first()[0]
+    back = F.datediff(F.lit(last), "t_dat")
+    seen = lines.groupBy("article_id").agg(F.count_if(back < 7).alias("actual"), F.count_if(back >= 7).alias("before"),
+                                           F.count_if((back >= 7) & (back < 14)).alias("repeated")).where("before > 0")
+    rows = seen.join(got, "article_id", "full").collect()
+    assert all(r.forecast is not None and r.forecast >= 0 and r.before for r in rows)
+    error = sum(abs(r.forecast - r.actual) for r in rows)
+    assert error <= 0.95 * sum(abs(r.repeated - r.actual) for r in rows)
