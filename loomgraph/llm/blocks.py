@@ -35,7 +35,33 @@ def link_members(members: DataFrame, link: Link, block: int = BLOCK) -> DataFram
              .groupBy("group", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
              .agg(F.collect_list(F.struct("node", "weight", "own", "payload")).alias("members"))
              .where(F.size("members") > 1).select("low", "high", "members"))
+    return _link_units(units, link)
 
+
+def link_across(places: DataFrame, payloads: DataFrame, link: Link, block: int = BLOCK) -> DataFrame:
+    """(node, links, root) like `link_members`, for nodes that are partly connected already.
+
+    `places` has group, node and component, `payloads` has node and payload.  All members of
+    a group are compared, except that a component which fills a block by itself gets blocks of
+    its own, and these are only compared with those of others.
+    """
+    sizes = places.groupBy("group", "component").agg(F.count("*").alias("size"))
+    sizes = sizes.withColumn("owner", F.when(F.col("size") >= block, F.col("component")).otherwise(-1))
+    parts = sizes.groupBy("group", "owner").agg(F.ceil(F.sum("size") / block).cast("int").alias("parts"))
+    placed = (places.join(sizes.where("owner >= 0").drop("size"), ["group", "component"], "left")
+              .withColumn("owner", F.coalesce("owner", F.lit(-1))).join(parts, ["group", "owner"])
+              .select("group", "node", F.struct("owner", F.pmod(F.xxhash64("node"), "parts").cast("int").alias("part")).alias("own")))
+    others = parts.select("group", "owner", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
+    pairs = (placed.join(others.select("group", F.struct("owner", "part").alias("other")), "group")
+             .where("own.owner = -1 or own.owner != other.owner"))
+    units = (pairs.join(payloads, "node")
+             .groupBy("group", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+             .agg(F.collect_list(F.struct("node", F.lit(1).alias("weight"), F.expr("int(own > other)").alias("own"), "payload")).alias("members"))
+             .where(F.size("members") > 1).select(F.lit(0).alias("low"), F.expr("int(low != high)").alias("high"), "members"))
+    return _link_units(units, link)
+
+
+def _link_units(units: DataFrame, link: Link) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = [_link_unit(low, high, rows, link) for low, high, rows in _units(batch)]

@@ -1,10 +1,12 @@
 """Near-duplicate vectors by NN-descent.
 
 Neighbour lists start from cells of random hyperplanes and improve by comparing the
-neighbours of neighbours.  An audit compares a sample with all vectors and asks for more
-rounds until the lists connect enough of its true links.  A list that is full of
-links may lack others, so it is enlarged to all vectors it is connected to, which are
-then compared in blocks.
+neighbours of neighbours.  That connects most of each large group, but a list full of
+near copies lacks other links, and lone pairs have no neighbours that lead to each other.
+So all vectors of different components are then compared in cells of further hyperplanes,
+in as many trees as a pair at the threshold needs to meet.  An audit compares a sample with
+all vectors and asks for more trees until enough of its true links are connected.  Last,
+the members of each component are compared in blocks to count their links.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loomgraph.llm.blocks import link_members, matrix, similar_vectors
+from loomgraph.llm.blocks import link_across, link_members, matrix, similar_vectors
 from loomgraph.operators.components import connected_components
 from loomgraph.session import stored
 
@@ -25,6 +27,12 @@ NEIGHBOURS = 8
 TREES = 4
 #: Vectors compared at once, and wanted in a cell.
 UNIT = 256
+#: Size of a cell in which components are compared, in units.
+CELL = 4
+#: Probability that two vectors at the threshold are compared.
+FOUND = 0.999
+#: Trees whose cells are stored and shuffled together.
+TREES_AT_ONCE = 8
 AUDITED = 200
 RECALL = 0.99
 ROUNDS = 8
@@ -44,21 +52,21 @@ def _unit_vectors(vectors: DataFrame, id_col: str, vector_col: str, label_col: s
                     F.expr("transform(v, x -> x / length)").alias("payload")))
 
 
-def _cells(vectors: DataFrame, bits: int) -> DataFrame:
-    """(unit, node, payload, bar): vectors on the same sides of `bits` hyperplanes, for each tree."""
+def _cells(vectors: DataFrame, bits: int, trees: int, seed: int) -> DataFrame:
+    """(unit, node, payload): vectors on the same sides of `bits` hyperplanes, for each tree."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lengths = batch["payload"].value_lengths().to_numpy()
             for size in np.unique(lengths).tolist():
                 part = batch.filter(pa.array(lengths == size))
-                sides = matrix(part["payload"]) @ np.random.default_rng(size).standard_normal((size, TREES * bits)) > 0
-                codes = sides.reshape(len(part), TREES, bits) @ (1 << np.arange(bits))
+                sides = matrix(part["payload"]) @ np.random.default_rng([seed, size]).standard_normal((size, trees * bits)) > 0
+                codes = sides.reshape(len(part), trees, bits) @ (1 << np.arange(bits))
                 yield part.append_column("codes", pa.array(list(codes.astype(np.int64)), pa.list_(pa.int64())))
 
     return vectors.select("node", "group", "payload").mapInArrow(
         run, "node bigint, group bigint, payload array<double>, codes array<bigint>").select(
         "node", "payload", "group", F.posexplode("codes").alias("tree", "code")).select(
-        F.xxhash64("group", "tree", "code").alias("unit"), "node", "payload", F.lit(-2.0).alias("bar"))
+        F.xxhash64("group", "tree", "code").alias("unit"), "node", "payload")
 
 
 def _compare(units: DataFrame, most: int) -> DataFrame:
@@ -122,8 +130,19 @@ def _true_links(vectors: DataFrame, least: float) -> DataFrame:
     return vectors.select("node", "group", "payload").mapInArrow(run, "node bigint, other bigint").where("node != other")
 
 
-def _components(lists: DataFrame, least: float) -> DataFrame:
-    return stored(connected_components(lists.where(F.col("cosine") >= least), "node", "other"), "linked")
+def _trees(bits: int, least: float) -> int:
+    """How many trees bring two vectors of cosine `least` into one cell with probability FOUND."""
+    together = (1 - np.arccos(least) / np.pi) ** bits
+    return 1 if together == 1 else int(np.ceil(np.log(1 - FOUND) / np.log(1 - together)))
+
+
+def _join_components(vectors: DataFrame, linked: DataFrame, least: float, bits: int, trees: int, seed: int) -> DataFrame:
+    """`linked` (node, component) after comparing all vectors of different components in each cell."""
+    cells = _cells(vectors, bits, trees, seed).select(F.col("unit").alias("group"), "node")
+    places = stored(cells.join(linked, "node", "left").withColumn("component", F.coalesce("component", "node")), "cells")
+    links = link_across(places, vectors.select("node", "payload"), similar_vectors(least), CELL * UNIT)
+    known = linked.select("node", F.col("component").alias("root"))
+    return stored(connected_components(known.unionByName(links.select("node", "root")), "node", "root"), "linked")
 
 
 def _recall(truth: DataFrame, components: DataFrame) -> float:
@@ -145,17 +164,19 @@ def link_vectors(vectors: DataFrame, least: float = COSINE, id_col: str = "vec_i
     """
     nodes = stored(_unit_vectors(vectors, id_col, vector_col, label_col), "vectors")
     largest = nodes.groupBy("group").count().agg(F.max("count")).first()[0] or 1
-    lists = stored(_best(_compare(_cells(nodes, max(1, int(np.ceil(np.log2(largest / UNIT * 2))))), NEIGHBOURS), NEIGHBOURS), "neighbours")
+    cells = _cells(nodes, max(1, int(np.ceil(np.log2(largest / UNIT * 2)))), TREES, 0).withColumn("bar", F.lit(-2.0))
+    lists = _refine(stored(_best(_compare(cells, NEIGHBOURS), NEIGHBOURS), "neighbours"), nodes, NEIGHBOURS)
+    linked = stored(connected_components(lists.where(F.col("cosine") >= least), "node", "other"), "linked")
     truth = stored(_true_links(nodes, least), "audit")
-    most = NEIGHBOURS
+    bits = max(0, int(np.ceil(np.log2(largest / UNIT / CELL))))
+    wanted = _trees(bits, least)
     for number in range(ROUNDS):
-        lists = _refine(lists, nodes, most)
-        linked = _components(lists, least)
+        for first in range(0, wanted, TREES_AT_ONCE):
+            linked = _join_components(nodes, linked, least, bits, min(TREES_AT_ONCE, wanted - first), 1 + number * wanted + first)
         if _recall(truth, linked) >= RECALL:
             break
-        most += NEIGHBOURS * (number % 2)
     else:
-        raise RuntimeError(f"neighbour lists connect less than {RECALL:.0%} of the audited links after {ROUNDS} rounds")
+        raise RuntimeError(f"less than {RECALL:.0%} of the audited links are connected after {ROUNDS} rounds")
     members = nodes.join(linked, "node").select(F.col("component").alias("group"), "node", F.lit(1).alias("weight"), "payload")
     number = link_members(members, similar_vectors(least)).groupBy("node").agg(F.sum("links").alias("n_links"))
     found = stored(nodes.select("node", "id").join(linked, "node").join(number, "node", "left"), "links")

@@ -72,3 +72,27 @@ def test_vector_links_and_components(spark, small_blocks):
     assert right >= 0.99 * len(rows)
     assert all(r["kept"] == (r["vec_id"] == r["component_id"]) for r in found.values())
     assert link_vectors(table.limit(0)).count() == 0
+
+
+def close_to(rng: np.random.Generator, centre: np.ndarray, cosine: float) -> np.ndarray:
+    """A unit vector at that cosine to the unit vector `centre`."""
+    away = rng.standard_normal(len(centre))
+    away -= away @ centre * centre
+    return cosine * centre + np.sqrt(1 - cosine**2) * away / np.linalg.norm(away)
+
+
+def unit(rng: np.random.Generator, size: int = 64) -> np.ndarray:
+    vector = rng.standard_normal(size)
+    return vector / np.linalg.norm(vector)
+
+
+def test_linked_groups_of_copies_are_one_component(spark):
+    rng = np.random.default_rng(9)
+    rows = []
+    for _ in range(30):
+        centre = unit(rng)
+        for middle in (centre, close_to(rng, centre, 0.95)):
+            rows += [close_to(rng, middle, 0.9999).tolist() for _ in range(40)]
+    table = spark.createDataFrame([(i, v, 1) for i, v in enumerate(rows)], "vec_id long, embedding array<double>, label int")
+    found = {r["vec_id"]: (r["component_id"], r["n_links"]) for r in link_vectors(table).collect()}
+    assert found == {i: (i // 80 * 80, 79) for i in range(len(rows))}
