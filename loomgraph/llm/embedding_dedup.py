@@ -5,7 +5,8 @@ neighbours of neighbours.  That connects most of each large group, but a list fu
 near copies lacks other links, and lone pairs have no neighbours that lead to each other.
 So all vectors of different components are then compared in cells of further hyperplanes,
 in as many trees as a pair at the threshold needs to meet.  An audit compares a sample with
-all vectors and asks for more trees until enough of its true links are connected.  Last,
+all vectors and asks for more trees until each vector, however few links it has, is
+connected to enough of them on average.  Last,
 the members of each component are compared in blocks to count their links.
 """
 
@@ -33,7 +34,9 @@ CELL = 4
 FOUND = 0.999
 #: Trees whose cells are stored and shuffled together.
 TREES_AT_ONCE = 8
-AUDITED = 200
+#: Vectors audited at first and at most; of those with at most FEW links, ENOUGH are wanted.
+AUDITED, LARGEST_SAMPLE = 1000, 4000
+FEW, ENOUGH = 8, 100
 RECALL = 0.99
 ROUNDS = 8
 
@@ -112,22 +115,50 @@ def _refine(lists: DataFrame, vectors: DataFrame, most: int) -> DataFrame:
     return stored(_best(lists.unionByName(_compare(units, most)), most), "neighbours")
 
 
-def _true_links(vectors: DataFrame, least: float) -> DataFrame:
-    """(node, other): all links of a sample of at most AUDITED vectors, by brute force."""
-    sample = [(r["group"], r["node"], np.array(r["payload"])) for r in
-              vectors.orderBy(F.xxhash64("node"), "node").limit(AUDITED).collect()]
-    groups = {g: ([n for h, n, _ in sample if h == g], np.array([v for h, _, v in sample if h == g])) for g, _, _ in sample}
+def _audit(vectors: DataFrame, linked: DataFrame, least: float) -> tuple[float, float]:
+    """Share of a vector's true links that are in its component, by brute force on a sample:
+    the mean over the vectors with links, and over those with at most FEW links.
+
+    The sample grows until it has enough vectors with few links, or LARGEST_SAMPLE vectors.
+    """
+    known = stored(vectors.join(linked, "node", "left")
+                   .select("group", "node", F.coalesce("component", "node").alias("component"), "payload"), "audit")
+    size = AUDITED
+    while True:
+        sample = known.orderBy(F.xxhash64("node"), "node").limit(size).toArrow().combine_chunks()
+        links, found = _count_links(known, sample, least)
+        few = (links > 0) & (links <= FEW)
+        if few.sum() >= ENOUGH or len(sample) < size or size >= LARGEST_SAMPLE:
+            share = found / np.maximum(links, 1)
+            return tuple(float(share[some].mean()) if some.any() else 1.0 for some in (links > 0, few))
+        size = min(4 * size, LARGEST_SAMPLE)
+
+
+def _count_links(known: DataFrame, sample: pa.Table, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """For each sampled vector, its links among all vectors and those within its component."""
+    group, node, component = (sample[c].to_numpy() for c in ("group", "node", "component"))
+    places = {g: np.flatnonzero(group == g) for g in np.unique(group).tolist()}
+    values = {g: np.array(sample["payload"].take(pa.array(at)).to_pylist()) for g, at in places.items()}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        links, found = np.zeros((2, len(node)), dtype=np.int64)
         for batch in batches:
-            group = batch["group"].to_numpy()
-            for g in np.unique(group).tolist():
-                if g in groups:
-                    part = batch.filter(pa.array(group == g))
-                    row, column = np.nonzero(matrix(part["payload"]) @ groups[g][1].T >= least)
-                    yield pa.record_batch([part["node"].take(pa.array(row)), pa.array(np.array(groups[g][0])[column])], ["node", "other"])
-
-    return vectors.select("node", "group", "payload").mapInArrow(run, "node bigint, other bigint").where("node != other")
+            for first in range(0, len(batch), 1024):
+                rows = batch.slice(first, 1024)
+                for g in np.unique(rows["group"].to_numpy()).tolist():
+                    if g in places:
+                        part, at = rows.filter(pa.array(rows["group"].to_numpy() == g)), places[g]
+                        hit = (matrix(part["payload"]) @ values[g].T >= least) & (part["node"].to_numpy()[:, None] != node[at])
+                        links[at] += hit.sum(axis=0)
+                        found[at] += (hit & (part["component"].to_numpy()[:, None] == component[at])).sum(axis=0)
+        some = np.flatnonzero(links)
+        yield pa.record_batch([pa.array(c) for c in (some, links[some], found[some])], ["place", "links", "found"])
+
+    counts = known.mapInArrow(run, "place bigint, links bigint, found bigint").groupBy("place").agg(
+        F.sum("links").alias("links"), F.sum("found").alias("found")).toArrow()
+    total = np.zeros((2, len(node)), dtype=np.int64)
+    total[:, counts["place"].to_numpy()] = counts["links"].to_numpy(), counts["found"].to_numpy()
+    return total[0], total[1]
 
 
 def _trees(bits: int, least: float) -> int:
@@ -145,14 +176,6 @@ def _join_components(vectors: DataFrame, linked: DataFrame, least: float, bits:
     return stored(connected_components(known.unionByName(links.select("node", "root")), "node", "root"), "linked")
 
 
-def _recall(truth: DataFrame, components: DataFrame) -> float:
-    """Share of the true links whose ends are connected."""
-    ends = (truth.join(components, "node", "left").withColumnRenamed("component", "own")
-            .join(components.select(F.col("node").alias("other"), "component"), "other", "left"))
-    found = ends.agg(F.avg(F.coalesce(F.col("own") == F.col("component"), F.lit(False)).cast("double"))).first()[0]
-    return 1.0 if found is None else found
-
-
 def link_vectors(vectors: DataFrame, least: float = COSINE, id_col: str = "vec_id", vector_col: str = "embedding",
                  label_col: str = "label") -> DataFrame:
     """One row per input row: id, `n_links`, `component_id` and `kept`.
@@ -167,16 +190,17 @@ def link_vectors(vectors: DataFrame, least: float = COSINE, id_col: str = "vec_i
     cells = _cells(nodes, max(1, int(np.ceil(np.log2(largest / UNIT * 2)))), TREES, 0).withColumn("bar", F.lit(-2.0))
     lists = _refine(stored(_best(_compare(cells, NEIGHBOURS), NEIGHBOURS), "neighbours"), nodes, NEIGHBOURS)
     linked = stored(connected_components(lists.where(F.col("cosine") >= least), "node", "other"), "linked")
-    truth = stored(_true_links(nodes, least), "audit")
     bits = max(0, int(np.ceil(np.log2(largest / UNIT / CELL))))
     wanted = _trees(bits, least)
     for number in range(ROUNDS):
         for first in range(0, wanted, TREES_AT_ONCE):
             linked = _join_components(nodes, linked, least, bits, min(TREES_AT_ONCE, wanted - first), 1 + number * wanted + first)
-        if _recall(truth, linked) >= RECALL:
+        overall, few = _audit(nodes, linked, least)
+        if min(overall, few) >= RECALL:
             break
     else:
-        raise RuntimeError(f"less than {RECALL:.0%} of the audited links are connected after {ROUNDS} rounds")
+        raise RuntimeError(f"after {ROUNDS} rounds, audited vectors are connected to {overall:.1%} of their links, "
+                           f"those with at most {FEW} links to {few:.1%}; wanted {RECALL:.0%}")
     members = nodes.join(linked, "node").select(F.col("component").alias("group"), "node", F.lit(1).alias("weight"), "payload")
     number = link_members(members, similar_vectors(least)).groupBy("node").agg(F.sum("links").alias("n_links"))
     found = stored(nodes.select("node", "id").join(linked, "node").join(number, "node", "left"), "links")

@@ -96,3 +96,28 @@ def test_linked_groups_of_copies_are_one_component(spark):
     table = spark.createDataFrame([(i, v, 1) for i, v in enumerate(rows)], "vec_id long, embedding array<double>, label int")
     found = {r["vec_id"]: (r["component_id"], r["n_links"]) for r in link_vectors(table).collect()}
     assert found == {i: (i // 80 * 80, 79) for i in range(len(rows))}
+
+
+def test_audit_counts_vectors_and_not_links(spark):
+    rng = np.random.default_rng(10)
+    centre = unit(rng)
+    rows = [close_to(rng, centre, 0.99) for _ in range(300)]
+    for _ in range(50):
+        rows.append(unit(rng))
+        rows.append(close_to(rng, rows[-1], 0.94))
+    nodes = spark.createDataFrame([(i, 1, v.tolist()) for i, v in enumerate(rows)], "node long, group long, payload array<double>")
+    # The large group is connected and so are 30 of the 50 pairs.
+    linked = spark.createDataFrame([(i, 0) for i in range(300)] + [(i, i // 2 * 2) for i in range(300, 360)], "node long, component long")
+    assert embedding_dedup._audit(nodes, linked, 0.93) == (pytest.approx(0.9), pytest.approx(0.6))
+
+
+def test_lone_pairs_beside_a_large_group(spark):
+    rng = np.random.default_rng(11)
+    centre = unit(rng)
+    rows = [close_to(rng, centre, 0.99).tolist() for _ in range(3000)]
+    for _ in range(3000):
+        one = unit(rng)
+        rows += [one.tolist(), close_to(rng, one, 0.94).tolist()]
+    table = spark.createDataFrame([(i, v, 1) for i, v in enumerate(rows)], "vec_id long, embedding array<double>, label int")
+    found = {r["vec_id"]: r["component_id"] for r in link_vectors(table).collect()}
+    assert sum(found[i + 1] == i for i in range(3000, 9000, 2)) >= 0.99 * 3000
