@@ -12,6 +12,8 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
+from itertools import count
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +28,8 @@ from loomgraph.session import broadcast_if_small, stored
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 FUNCTIONS = 64
-#: A pair of similarity 0.8 shares a path in one run with probability 0.65 or more.
-RUNS = 6
+#: Share of the pairs at the threshold that are to be found, also where all splits are made.
+RECALL = 0.99
 #: Nodes up to this size are compared, larger ones are split so many times at most.
 SMALL = 256
 SPLITS = 4
@@ -35,6 +37,24 @@ SPLITS = 4
 #: errors of 64 functions below the threshold.
 ESTIMATE = 0.65
 
+
+
+def _runs(recall: float) -> int:
+    """Runs after which that share of the pairs of similarity SIMILARITY was compared and
+    passed the estimate, if every run makes all splits."""
+    agree = np.arange(int(np.ceil(ESTIMATE * FUNCTIONS)), FUNCTIONS + 1)
+    chance = np.array([comb(FUNCTIONS, k) * SIMILARITY**k * (1 - SIMILARITY) ** (FUNCTIONS - k) for k in agree.tolist()])
+    together = np.ones(len(agree))
+    for _ in range(SPLITS + 1):
+        one = together * agree / FUNCTIONS
+        together = 0.75 * one + 0.25 * (1 - (1 - one) ** 2)
+    if recall >= chance.sum():
+        raise ValueError(f"sketches of {FUNCTIONS} functions cannot find {recall:.2%} of the pairs")
+    return next(runs for runs in count(1) if chance @ (1 - (1 - together) ** runs) >= recall)
+
+
+RUNS = _runs(RECALL)
+
 _TURNS = np.random.default_rng(5).integers(0, 2**63, FUNCTIONS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 

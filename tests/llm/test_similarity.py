@@ -5,9 +5,10 @@ import random
 import numpy as np
 import pytest
 
-from loomgraph.llm import blocks, embedding_dedup
+from loomgraph.llm import blocks, embedding_dedup, jaccard_join
 from loomgraph.llm.embedding_dedup import link_vectors
 from loomgraph.llm.jaccard_join import join_similar
+from loomgraph.session import stored
 from tests.llm.helpers import components, sentence
 
 
@@ -121,3 +122,14 @@ def test_lone_pairs_beside_a_large_group(spark):
     table = spark.createDataFrame([(i, v, 1) for i, v in enumerate(rows)], "vec_id long, embedding array<double>, label int")
     found = {r["vec_id"]: r["component_id"] for r in link_vectors(table).collect()}
     assert sum(found[i + 1] == i for i in range(3000, 9000, 2)) >= 0.99 * 3000
+
+
+def test_pairs_at_the_threshold_are_found_after_all_splits(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "SMALL", 1)
+    rng = np.random.default_rng(12)
+    one = rng.integers(0, 2**31, (8000, jaccard_join.FUNCTIONS))
+    two = np.where(rng.random(one.shape) < jaccard_join.SIMILARITY, one, rng.integers(0, 2**31, one.shape))
+    sets = spark.createDataFrame([(2 * i + k, row) for k, part in enumerate((one, two)) for i, row in enumerate(part.tolist())],
+                                 "node long, sketch array<int>")
+    found = {r["node"] // 2 for r in jaccard_join._candidate_links(stored(sets, "sets")).select("node").distinct().collect()}
+    assert len(found) >= 0.988 * len(one)
