@@ -9,7 +9,7 @@ repeated words.  Edges are never shuffled one by one for the whole corpus:
    compacts to a short list of anchors.  An edge can only repeat where its anchor
    does, so a join on anchors drops the unrepeated stretches of all texts.
 2. Texts are visited again at the source coordinates that are left, equal texts
-   only once.  Their edges are compared by anchor and edge hash together (128 bits),
+   only once.  Their edges are counted by anchor and edge hash together (128 bits),
    after equal edges of one task are merged.
 3. Repeated edges of one text join up to spans, and the words under them go.
 """
@@ -21,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loomgraph.llm import words as W
@@ -71,32 +71,21 @@ def _list_anchors(window: int, anchor: int):
     return run
 
 
-def _list_edges(window: int, anchor: int, digest: bool):
-    """Word counts, the outcome where it is clear already, and the edges to compare."""
+def _list_edges(window: int, anchor: int):
+    """The edges of the listed stretches, each with its text and first word.
+
+    Of equal edges in one slice, one stands for all: it carries their number, and
+    the others are known to be repeated, which their 0 says."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in W.slices(batches):
             words = W.split(batch["text"])
-            copies = batch["copies"].to_numpy()
             text, first, at = _listed_windows(batch["anchors"], *_anchors(words, window, anchor))
             edge = W.hash_runs(words.hashes, window)[first].view(np.int64)
-            stands, sources = _merge_equal(at, edge, np.minimum(copies, 2)[text])
+            sources = _merge_equal(at, edge, np.minimum(batch["copies"].to_numpy(), 2)[text])
             start = (first - words.first[text]).astype(np.int32)
-
-            all_gone = (copies > 1) & (words.counts >= window)
-            pending = np.zeros(len(batch), dtype=bool)
-            pending[text] = True
-            pending &= copies == 1
-            texts = [t or "" for t in batch["text"].to_pylist()]
-            kept = [None if p else _kept(b"" if gone else b" ".join(t.encode().split()), digest)
-                    for t, p, gone in zip(texts, pending, all_gone)]
-            edges = pa.StructArray.from_arrays(
-                [pa.array(at[stands]), pa.array(edge[stands]), pa.array(start[stands]), pa.array(sources[stands])],
-                ["anchor", "edge", "start", "sources"])
-            yield pa.record_batch(
-                [batch["id"], pa.array(words.counts), pa.array(np.where(all_gone, words.counts, 0)), pa.array(kept, pa.string()),
-                 pa.array([t if p else None for t, p in zip(texts, pending)], pa.string()),
-                 _lists(text[~stands], len(batch), pa.array(start[~stands])), _lists(text[stands], len(batch), edges)],
-                ["id", "n_words", "n_removed", "kept", "text", "known", "edges"])
+            yield pa.record_batch([*(batch[c].take(pa.array(text)) for c in ("key", "salted")),
+                                   pa.array(at), pa.array(edge), pa.array(start), pa.array(sources)],
+                                  ["key", "salted", "anchor", "edge", "start", "sources"])
     return run
 
 
@@ -112,43 +101,39 @@ def _listed_windows(listed: pa.Array, text: np.ndarray, first: np.ndarray, place
     return text[keep], first[keep], runs[place[keep]].view(np.int64)
 
 
-def _merge_equal(at: np.ndarray, edge: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Equal edges of one slice are repeated: one stands for them, with two sources."""
+def _merge_equal(at: np.ndarray, edge: np.ndarray, weight: np.ndarray) -> np.ndarray:
+    """For each edge the weight of all its equals, two at most, or 0 if another one carries it."""
     order = np.lexsort((edge, at))
     a, e = at[order], edge[order]
     new = np.append(True, (a[1:] != a[:-1]) | (e[1:] != e[:-1]))[: len(order)]
     group = np.cumsum(new) - 1
-    total = np.minimum(np.bincount(group, weights=weight[order]), 2).astype(np.int32)
-    stands, sources = np.empty(len(order), dtype=bool), np.empty(len(order), dtype=np.int32)
-    stands[order], sources[order] = new, total[group]
-    return stands, sources
-
-
-def _lists(owner: np.ndarray, rows: int, values: pa.Array) -> pa.ListArray:
-    """One list for each row; `owner` is sorted."""
-    return pa.ListArray.from_arrays(pa.array(np.searchsorted(owner, np.arange(rows + 1)).astype(np.int32)), values)
-
-
-def _kept(text: bytes, digest: bool) -> str:
-    return hashlib.sha256(text).hexdigest() if digest else text.decode()
+    total = np.minimum(np.bincount(group, weights=weight[order]), 2)
+    sources = np.zeros(len(order), dtype=np.int32)
+    sources[order[new]] = total
+    return sources
 
 
 def _remove(window: int, digest: bool):
     """Drop the words under the repeated windows of each text."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in W.slices(batches):
-            removed, kept = [], []
-            for text, known, found in zip(*(batch[c].to_pylist() for c in ("text", "known", "found"))):
-                parts = text.encode().split()
-                change = np.zeros(len(parts) + 1, dtype=np.int32)
-                starts = np.unique(np.array([*known, *(found or [])], dtype=np.int64))
-                change[starts] += 1
-                change[starts + window] -= 1
-                gone = np.cumsum(change)[:-1] > 0
-                removed.append(int(gone.sum()))
-                kept.append(_kept(b" ".join([w for w, g in zip(parts, gone.tolist()) if not g]), digest))
-            yield pa.record_batch([batch["id"], batch["n_words"], pa.array(removed, pa.int64()), pa.array(kept, pa.string())],
-                                  ["id", "n_words", "n_removed", "kept"])
+            total, removed, kept = [], [], []
+            for text, copied, starts in zip(batch["text"], batch["copied"].to_pylist(), batch["starts"]):
+                parts = text.as_py().encode().split()
+                total.append(len(parts))
+                if copied and len(parts) >= window:
+                    parts = []
+                elif starts.is_valid:
+                    change = np.zeros(len(parts) + 1, dtype=np.int32)
+                    first = starts.values.to_numpy()
+                    np.add.at(change, first, 1)
+                    np.add.at(change, first + window, -1)
+                    parts = [w for w, covered in zip(parts, np.cumsum(change).tolist()) if not covered]
+                removed.append(total[-1] - len(parts))
+                left = b" ".join(parts)
+                kept.append(hashlib.sha256(left).hexdigest() if digest else left.decode())
+            yield pa.record_batch([batch["id"], pa.array(total, pa.int64()), pa.array(removed, pa.int64()),
+                                   pa.array(kept, pa.string())], ["id", "n_words", "n_removed", "kept"])
     return run
 
 
@@ -160,8 +145,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     Words are runs of bytes other than ASCII white space.  Windows are judged on
     the texts as given.  Returns one row per input row, repeated rows included:
     the id, `n_words`, `n_removed` and `kept`, the other words joined by one
-    space (or, with `digest`, the SHA-256 of that text in hex, which spares the
-    intermediate table the texts that nothing is removed from).  A null text has
+    space (or, with `digest`, the SHA-256 of that text in hex).  A null text has
     no words; texts shorter than `window` words are kept whole.  Other columns of
     `docs` are not used.
     """
@@ -175,21 +159,22 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                 .where("low != high or twice").select("anchor"))
     listed = (places.join(repeated, "anchor", "left_semi")
               .groupBy("key", "salted").agg(F.collect_set("anchor").alias("anchors")))
-    texts = (source.groupBy("key", "salted").agg(F.count("*").alias("copies"), F.min("id").alias("speaker"))
-             .join(listed, ["key", "salted"], "left"))
-    visited = stored(
-        source.join(texts, ["key", "salted"])
-        .select("id", "text", "copies", F.when(F.col("id").eqNullSafe(F.col("speaker")), F.col("anchors")).alias("anchors"))
-        .mapInArrow(_list_edges(window, anchor, digest),
-                    f"id {docs.schema[id_col].dataType.simpleString()}, n_words bigint, n_removed bigint, kept string, "
-                    "text string, known array<int>, edges array<struct<anchor: bigint, edge: bigint, start: int, sources: int>>")
-        .withColumn("row", F.monotonically_increasing_id()), "passages")
-    found = (visited.select("row", F.inline("edges"))
-             .withColumn("sources", F.sum("sources").over(Window.partitionBy("anchor", "edge")))
-             .where("sources > 1").groupBy("row").agg(F.collect_list("start").alias("found")))
-    cut = (visited.where("text is not null").select("row", "id", "n_words", "text", "known").join(found, "row", "left")
-           .mapInArrow(_remove(window, digest), visited.select("id", "n_words", "n_removed", "kept").schema))
-    return (visited.where("text is null").select("id", "n_words", "n_removed", "kept").unionByName(cut)
+    texts = stored(source.groupBy("key", "salted").agg(F.count("*").alias("copies"), F.min("id").alias("speaker"))
+                   .join(listed, ["key", "salted"], "left").where("copies > 1 or anchors is not null"), "texts")
+    edges = stored(
+        source.join(texts.where("anchors is not null"), ["key", "salted"]).where(F.col("id").eqNullSafe(F.col("speaker")))
+        .select("text", "key", "salted", "copies", "anchors")
+        .mapInArrow(_list_edges(window, anchor),
+                    "key bigint, salted bigint, anchor bigint, edge bigint, start int, sources int"), "edges")
+    again = edges.where("sources > 0").groupBy("anchor", "edge").agg(F.sum("sources").alias("n")).where("n > 1")
+    found = (edges.where("sources > 0").join(again, ["anchor", "edge"], "left_semi").select("key", "salted", "start")
+             .unionByName(edges.where("sources = 0").select("key", "salted", "start"))
+             .groupBy("key", "salted").agg(F.collect_set("start").alias("starts")))
+    outcome = (texts.select("key", "salted", F.expr("copies > 1").alias("copied")).join(found, ["key", "salted"], "left")
+               .where("copied or starts is not null"))
+    return (source.join(outcome, ["key", "salted"], "left").select("id", "text", "copied", "starts")
+            .mapInArrow(_remove(window, digest), f"id {docs.schema[id_col].dataType.simpleString()}, n_words bigint, "
+                                                 "n_removed bigint, kept string")
             .withColumnRenamed("id", id_col))
 
 
