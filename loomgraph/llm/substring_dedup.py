@@ -74,18 +74,22 @@ def _list_anchors(window: int, anchor: int):
 def _list_edges(window: int, anchor: int):
     """The edges of the listed stretches, each with its text and first word.
 
-    Of equal edges in one slice, one stands for all: it carries their number, and
-    the others are known to be repeated, which their 0 says."""
+    Of equal edges in one slice, one stands for all and carries their number.  The others
+    are known to be repeated: their paths come as one row each, with 0 as the number and
+    the path's length in edges as `length`."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in W.slices(batches):
             words = W.split(batch["text"])
             text, first, at = _listed_windows(batch["anchors"], *_anchors(words, window, anchor))
             edge = W.hash_runs(words.hashes, window)[first].view(np.int64)
             sources = _merge_equal(at, edge, np.minimum(batch["copies"].to_numpy(), 2)[text])
-            start = (first - words.first[text]).astype(np.int32)
-            yield pa.record_batch([*(batch[c].take(pa.array(text)) for c in ("key", "salted")),
-                                   pa.array(at), pa.array(edge), pa.array(start), pa.array(sources)],
-                                  ["key", "salted", "anchor", "edge", "start", "sources"])
+            joined = (sources[1:] == 0) & (sources[:-1] == 0) & (text[1:] == text[:-1]) & (first[1:] == first[:-1] + 1)
+            begins = np.flatnonzero(np.append(True, ~joined)[: len(text)])
+            length = np.diff(np.append(begins, len(text))).astype(np.int32)
+            text, start = text[begins], (first - words.first[text]).astype(np.int32)[begins]
+            yield pa.record_batch([*(batch[c].take(pa.array(text)) for c in ("key", "salted")), pa.array(at[begins]),
+                                   pa.array(edge[begins]), pa.array(start), pa.array(length), pa.array(sources[begins])],
+                                  ["key", "salted", "anchor", "edge", "start", "length", "sources"])
     return run
 
 
@@ -118,16 +122,16 @@ def _remove(window: int, digest: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in W.slices(batches):
             total, removed, kept = [], [], []
-            for text, copied, starts in zip(batch["text"], batch["copied"].to_pylist(), batch["starts"]):
+            for text, copied, paths in zip(batch["text"], batch["copied"].to_pylist(), batch["paths"]):
                 parts = text.as_py().encode().split()
                 total.append(len(parts))
                 if copied and len(parts) >= window:
                     parts = []
-                elif starts.is_valid:
+                elif paths.is_valid:
                     change = np.zeros(len(parts) + 1, dtype=np.int32)
-                    first = starts.values.to_numpy()
-                    np.add.at(change, first, 1)
-                    np.add.at(change, first + window, -1)
+                    start, length = (paths.values.field(c).to_numpy() for c in ("start", "length"))
+                    np.add.at(change, start, 1)
+                    np.add.at(change, start + length + window - 1, -1)
                     parts = [w for w, covered in zip(parts, np.cumsum(change).tolist()) if not covered]
                 removed.append(total[-1] - len(parts))
                 left = b" ".join(parts)
@@ -165,14 +169,14 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         source.join(texts.where("anchors is not null"), ["key", "salted"]).where(F.col("id").eqNullSafe(F.col("speaker")))
         .select("text", "key", "salted", "copies", "anchors")
         .mapInArrow(_list_edges(window, anchor),
-                    "key bigint, salted bigint, anchor bigint, edge bigint, start int, sources int"), "edges")
+                    "key bigint, salted bigint, anchor bigint, edge bigint, start int, length int, sources int"), "edges")
     again = edges.where("sources > 0").groupBy("anchor", "edge").agg(F.sum("sources").alias("n")).where("n > 1")
-    found = (edges.where("sources > 0").join(again, ["anchor", "edge"], "left_semi").select("key", "salted", "start")
-             .unionByName(edges.where("sources = 0").select("key", "salted", "start"))
-             .groupBy("key", "salted").agg(F.collect_set("start").alias("starts")))
+    found = (edges.where("sources > 0").join(again, ["anchor", "edge"], "left_semi").select("key", "salted", "start", "length")
+             .unionByName(edges.where("sources = 0").select("key", "salted", "start", "length"))
+             .groupBy("key", "salted").agg(F.collect_list(F.struct("start", "length")).alias("paths")))
     outcome = (texts.select("key", "salted", F.expr("copies > 1").alias("copied")).join(found, ["key", "salted"], "left")
-               .where("copied or starts is not null"))
-    return (source.join(outcome, ["key", "salted"], "left").select("id", "text", "copied", "starts")
+               .where("copied or paths is not null"))
+    return (source.join(outcome, ["key", "salted"], "left").select("id", "text", "copied", "paths")
             .mapInArrow(_remove(window, digest), f"id {docs.schema[id_col].dataType.simpleString()}, n_words bigint, "
                                                  "n_removed bigint, kept string")
             .withColumnRenamed("id", id_col))
