@@ -11,8 +11,8 @@ records which parts make up each table:
 * ``append`` - this part is added to the current ones (insert-only writes).
 
 A job that dies before its commit leaves an unreferenced part that readers
-never see, so a rerun needs no cleanup.  Old parts are kept, never deleted.
-One writer per graph is assumed.
+never see, so a rerun needs no cleanup.  Old parts are kept until
+:meth:`GraphStore.drop_superseded` is called.  One writer per graph is assumed.
 """
 
 from __future__ import annotations
@@ -65,9 +65,9 @@ class EdgeRef:
 
 
 def _folder(kind: str, name: str, src: str | None, dst: str | None) -> str:
-    if kind == "node":
-        return f"nodes/{name}"
-    return f"edges/{src}-{name}-{dst}"
+    if kind == "edge":
+        return f"edges/{src}-{name}-{dst}"
+    return f"{kind}s/{name}"
 
 
 class GraphStore:
@@ -78,6 +78,7 @@ class GraphStore:
         self.root = root.rstrip("/")
         self.fmt = fmt
         self._log_rows: list[tuple] | None = None
+        self._made: set[str] = set()
         self._lock = threading.RLock()
 
     # -- commit log -------------------------------------------------------
@@ -129,8 +130,30 @@ class GraphStore:
         if max_records_per_file:
             writer = writer.option("maxRecordsPerFile", max_records_per_file)
         writer.save(path)
+        self._made.add(path)
         return path
 
+    def drop_superseded(self, elements: list[tuple]) -> list[str]:
+        """Delete the parts of ``elements`` that no longer belong to their tables.
+
+        Only parts that this object wrote are deleted.  Those of earlier runs are returned,
+        for whoever owns the folder to remove.
+        """
+        hadoop = self.spark.sparkContext._jvm.org.apache.hadoop.fs
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        left = []
+        for element in elements:
+            current = set(self._parts(element))
+            old = {r[6] for r in self._log() if tuple(r[1:5]) == tuple(element) and r[5] != "mark"} - current
+            for part in sorted(old):
+                path = hadoop.Path(part)
+                if part in self._made:
+                    path.getFileSystem(conf).delete(path, True)
+                    self._made.discard(part)
+                elif path.getFileSystem(conf).exists(path):
+                    left.append(part)
+        return left
+
     def _parts(self, element: tuple) -> list[str]:
         parts: list[str] = []
         for _seq, kind, name, src, dst, op, path, _batch in self._log():
