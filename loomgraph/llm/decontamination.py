@@ -22,8 +22,6 @@ from loomgraph.llm import words as W
 
 #: Edits allowed, as a share of the item's words.
 EDITS = 0.2
-#: Shorter items do not identify a passage.
-SHORTEST_ITEM = 5
 #: Items that one pass over the documents looks for.
 ITEMS_PER_PASS = 20_000
 WALKS, BANDS, SAMPLED = 4, 8, 2
@@ -32,6 +30,8 @@ _RNG = np.random.default_rng(7)
 #: Where each band samples a walk, as shares of its length.
 _SAMPLES = _RNG.random((WALKS, BANDS, SAMPLED))
 _FILTER_BITS = 20
+#: Cells of edit distance tables that are filled at once, about.
+_CELLS = 1 << 18
 
 
 def walk_keys(sequences: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -54,14 +54,33 @@ def walk_keys(sequences: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.column_stack(keys)
 
 
-def edit_distance_within(item: np.ndarray, region: np.ndarray) -> int:
-    """Fewest word edits that turn the item into some stretch of the region."""
-    places = np.arange(len(region) + 1)
-    row = np.zeros(len(region) + 1, dtype=np.int64)
-    for number, word in enumerate(item, 1):
-        new = np.append(number, np.minimum(row[1:] + 1, row[:-1] + (region != word)))
-        row = np.minimum.accumulate(new - places) + places
-    return int(row.min())
+def edit_distances(items: list[np.ndarray], regions: list[np.ndarray]) -> np.ndarray:
+    """For each pair, the fewest word edits that turn the item into some stretch of the region."""
+    sizes, widths = (np.array([len(x) for x in side], dtype=np.int64) for side in (items, regions))
+    out, order, first = np.zeros(len(items), dtype=np.int64), np.argsort(sizes, kind="stable"), 0
+    while first < len(order):
+        pairs = order[first : first + max(1, _CELLS // (int(widths.max()) + 1))]
+        first += len(pairs)
+        out[pairs] = _distances(_padded([items[p] for p in pairs]), sizes[pairs], _padded([regions[p] for p in pairs]), widths[pairs])
+    return out
+
+
+def _padded(rows: list[np.ndarray]) -> np.ndarray:
+    out = np.zeros((len(rows), max(len(r) for r in rows)), dtype=np.uint64)
+    for padded, row in zip(out, rows):
+        padded[: len(row)] = row
+    return out
+
+
+def _distances(items: np.ndarray, sizes: np.ndarray, regions: np.ndarray, widths: np.ndarray) -> np.ndarray:
+    places = np.arange(regions.shape[1] + 1)
+    rows = np.zeros((len(items), len(places)), dtype=np.int64)
+    for number in range(items.shape[1]):
+        new = np.full_like(rows, number + 1)
+        np.minimum(rows[:, 1:] + 1, rows[:, :-1] + (regions != items[:, number, None]), out=new[:, 1:])
+        new = np.minimum.accumulate(new - places, axis=1) + places
+        rows = np.where((number < sizes)[:, None], new, rows)
+    return np.where(places <= widths[:, None], rows, items.shape[1]).min(axis=1)
 
 
 @dataclass(frozen=True)
@@ -79,7 +98,7 @@ class Items:
     def build(cls, ids: list, texts: list[str | None], edits: float) -> Items | None:
         split = W.split_plain(pa.array(texts, pa.string()))
         parts = [split.hashes[a:b] for a, b in zip(split.first[:-1], split.first[1:])]
-        kept = [i for i, p in enumerate(parts) if len(p) >= SHORTEST_ITEM]
+        kept = [i for i, p in enumerate(parts) if len(p)]
         if not kept:
             return None
         parts = [parts[i] for i in kept]
@@ -95,10 +114,7 @@ class Items:
             quick[hashes & np.uint64((1 << _FILTER_BITS) - 1)] = True
             runs[length] = (hashes[order], np.concatenate([np.full(len(h), i) for h, i in found])[order],
                             np.concatenate([np.arange(len(h)) for h, _ in found])[order], quick)
-        padded = np.zeros((len(parts), sizes.max()), dtype=np.uint64)
-        for row, part in zip(padded, parts):
-            row[: len(part)] = part
-        keys = walk_keys(padded, sizes)
+        keys = walk_keys(_padded(parts), sizes)
         order = np.argsort(keys.ravel(), kind="stable")
         return cls([ids[i] for i in kept], parts, allowed, runs, keys.ravel()[order], order // keys.shape[1])
 
@@ -132,15 +148,16 @@ class Items:
         flat = keys.ravel()
         first, last = (np.searchsorted(self.keys, flat, side=s) for s in ("left", "right"))
         hit = np.flatnonzero(last > first)
-        pairs = {(int(h // keys.shape[1]), int(i)) for h in hit for i in self.key_items[first[h] : last[h]]}
-        best: dict[tuple[int, int], tuple[int, int]] = {}
+        pairs = sorted({(int(h // keys.shape[1]), int(i)) for h in hit for i in self.key_items[first[h] : last[h]]})
+        regions = []
         for window, item in pairs:
             start, slack = int(begin[window]), int(self.edits[item])
-            region = words.hashes[max(low[window], low[window] + start - slack) : min(high[window], low[window] + start + size[window] + slack)]
-            edits = edit_distance_within(self.words[item], region)
-            if edits <= slack:
-                place = (int(text[window]), item)
-                best[place] = min(best.get(place, (edits, max(start, 0))), (edits, max(start, 0)))
+            regions.append(words.hashes[max(low[window], low[window] + start - slack) : min(high[window], low[window] + start + size[window] + slack)])
+        best: dict[tuple[int, int], tuple[int, int]] = {}
+        for (window, item), edits in zip(pairs, edit_distances([self.words[i] for _, i in pairs], regions).tolist()):
+            if edits <= self.edits[item]:
+                place, found = (int(text[window]), item), (edits, max(int(begin[window]), 0))
+                best[place] = min(best.get(place, found), found)
         return sorted((t, i, e, s) for (t, i), (e, s) in best.items())
 
 
@@ -148,8 +165,8 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, text_col: str = "text"
     """`docs` with a column `leaks`: array of (item_id, edits, start), one for each item
     that the text contains with at most `edits` of its words changed, added or dropped.
 
-    Words are compared in lower case and without ASCII punctuation.  Items of
-    fewer than five words and null texts match nothing.  All rows and other
+    Words are compared in lower case and without ASCII punctuation.  Items too short for
+    an edit are found where they stand unchanged; null texts and items without words match nothing.  All rows and other
     columns are kept; an input column named `leaks` is replaced.  Benchmarks of more than
     `ITEMS_PER_PASS` items take several passes.
     """

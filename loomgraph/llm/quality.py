@@ -61,7 +61,9 @@ def fit(docs: DataFrame, labels: DataFrame, bits: int = BUCKET_BITS, labelled_ro
 
     An n-gram that is rarer in target texts than in the corpus only speaks against a
     document if labelled documents confirm it: else a text with many unlabelled
-    copies would speak against itself.
+    copies would speak against itself.  All n-grams count towards the totals.  Those seen
+    fewer than `PRIOR` times are then left out: with the prior, their likelihoods never differ
+    two-fold.
 
     Labels with a null are ignored.  Without any good label nothing is rejected.
     """
@@ -81,14 +83,16 @@ def fit(docs: DataFrame, labels: DataFrame, bits: int = BUCKET_BITS, labelled_ro
         yield pa.record_batch([pa.array(c) for c in (seen, *total[:, seen])], ["bucket", "raw", "target", "other"])
 
     # One row per bucket at most: the table is as large for any corpus.
-    counts = (marked.mapInArrow(count, "bucket bigint, raw bigint, target bigint, other bigint").groupBy("bucket")
-              .agg(*[F.sum(c).alias(c) for c in ("raw", "target", "other")]).where(f"raw >= {PRIOR}").toArrow())
+    table = stored(marked.mapInArrow(count, "bucket bigint, raw bigint, target bigint, other bigint").groupBy("bucket")
+                   .agg(*[F.sum(c).alias(c) for c in ("raw", "target", "other")]), "ngrams")
+    all_raw, all_target, all_other = table.agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in ("raw", "target", "other")]).first()
+    counts = table.where(f"raw >= {PRIOR}").toArrow()
     bucket, raw, target, other = (counts[c].to_numpy() for c in ("bucket", "raw", "target", "other"))
     ratios = np.zeros(1 << bits)
-    if target.sum():
-        expected = raw * (target.sum() / raw.sum())
+    if all_target:
+        expected = raw * (all_target / all_raw)
         ratio = np.log((target + PRIOR) / (expected + PRIOR))
-        chance = (target + other) * (other.sum() / (target.sum() + other.sum()))
+        chance = (target + other) * (all_other / (all_target + all_other))
         confirmed = other - chance > SURPRISE * np.sqrt(chance)
         ratios[bucket] = np.where((np.abs(ratio) < LEAST_RATIO) | ((ratio < 0) & ~confirmed), 0.0, ratio)
     weights = _weigh(marked.where("good is not null"), Model(ratios)).select("good", "weight").toPandas()

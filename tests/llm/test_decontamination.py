@@ -4,7 +4,7 @@ import random
 
 import numpy as np
 
-from loomgraph.llm.decontamination import edit_distance_within, find_benchmark
+from loomgraph.llm.decontamination import edit_distances, find_benchmark
 from tests.llm.helpers import sentence
 
 
@@ -40,5 +40,39 @@ def test_finds_items_with_edits_and_nothing_else(spark):
 
 def test_edit_distance_takes_the_best_stretch():
     region = np.array([9, 9, 1, 2, 4, 5, 9])
-    assert edit_distance_within(np.array([1, 2, 3, 4, 5]), region) == 1
-    assert edit_distance_within(np.array([7, 8]), region) == 2
+    assert edit_distances([np.array([1, 2, 3, 4, 5]), np.array([7, 8])], [region, region]).tolist() == [1, 2]
+
+
+def plain_distance(item: list[int], region: list[int]) -> int:
+    row = [0] * (len(region) + 1)
+    for number, word in enumerate(item, 1):
+        last, row = row, [number]
+        for place, other in enumerate(region):
+            row.append(min(last[place] + (word != other), last[place + 1] + 1, row[-1] + 1))
+    return min(row)
+
+
+def test_edit_distances_of_many_pairs_equal_those_of_each():
+    rng = random.Random(8)
+    pairs = [([rng.randrange(1, 6) for _ in range(rng.randrange(1, 30))], [rng.randrange(1, 6) for _ in range(rng.randrange(40))])
+             for _ in range(300)]
+    got = edit_distances([np.array(i, dtype=np.uint64) for i, _ in pairs], [np.array(r, dtype=np.uint64) for _, r in pairs])
+    assert got.tolist() == [plain_distance(i, r) for i, r in pairs]
+
+
+def test_short_items_are_found_unchanged(spark):
+    bench = spark.createDataFrame([(1, "Green river stone"), (2, "omega"), (3, "...")], "item_id long, text string")
+    docs = spark.createDataFrame([(1, "a green river, stone cold"), (2, "green river"), (3, "green stone river omega"), (4, "...")],
+                                 "doc_id long, text string")
+    found = find_benchmark(docs, bench).selectExpr("doc_id", "inline(leaks)").collect()
+    assert {(r["doc_id"], r["item_id"]) for r in found} == {(1, 1), (3, 2)}
+
+
+def test_many_items_with_a_common_opening(spark):
+    rng = random.Random(9)
+    opening = sentence(rng, 8)
+    items = [opening + sentence(rng, rng.randrange(10, 40)) for _ in range(200)]
+    bench = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string")
+    text = " ".join(" ".join(opening + sentence(rng, 12)) for _ in range(200)) + " " + " ".join(items[7])
+    found = find_benchmark(spark.createDataFrame([(1, text)], "doc_id long, text string"), bench)
+    assert [r["item_id"] for r in found.selectExpr("inline(leaks)").collect()] == [7]
