@@ -17,6 +17,7 @@ from loomgraph.llm.jaccard_join import join_similar
 from loomgraph.llm.packing import pack, tokenize_pieces
 from loomgraph.llm.quality import select_quality
 from loomgraph.llm.secret_scan import scan_secrets
+from loomgraph.operators.dedup import dedup_by_key
 from loomgraph.session import broadcast_if_small, stored
 
 #: Stands in the text where a secret was.
@@ -29,9 +30,23 @@ def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near duplicates, keep the document with the smallest id."""
-    others = stored(join_similar(docs).where("doc_id != class_id").select("doc_id"), "copies")
-    return docs.join(broadcast_if_small(others), "doc_id", "left_anti").select(docs.columns)
+    """Of each group of near duplicates, keep the document with the smallest id.
+
+    Rows with the same id and text are one document, of which one row stays.  Other texts
+    under the id of a copy stay, and so do null texts and texts without words.
+    """
+    document = F.struct("doc_id", F.xxhash64("text"))
+    found = (join_similar(docs.select(document.alias("document"), "text"), "document")
+             .groupBy("document").agg(F.count("*").alias("rows"), F.min("class_id").alias("kept")))
+    found = stored(found.where("rows > 1 or document != kept"), "copies")
+    match = lambda rows: document.eqNullSafe(rows["document"])
+    others = broadcast_if_small(found)
+    rest = docs.join(others, match(others), "left_anti")
+    repeated = found.where("rows > 1 and document = kept")
+    if repeated.isEmpty():
+        return rest
+    repeated = broadcast_if_small(repeated)
+    return rest.union(dedup_by_key(docs.join(repeated, match(repeated), "left_semi"), ["doc_id", "text"]))
 
 
 def drop_leaked(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
