@@ -10,6 +10,10 @@ records which parts make up each table:
   Parquet table that the same plan reads);
 * ``append`` - this part is added to the current ones (insert-only writes).
 
+Tables that are merged by key (:meth:`GraphStore.merge_by_key`) are one part, partitioned by a
+hash of the key.  A merge writes anew only the partitions that the batch has keys in,
+with Spark's dynamic partition overwrite, and commits nothing to the log.
+
 A job that dies before its commit leaves an unreferenced part that readers
 never see, so a rerun needs no cleanup.  Old parts are kept until
 :meth:`GraphStore.drop_superseded` is called.  One writer per graph is assumed.
@@ -19,14 +23,20 @@ from __future__ import annotations
 
 import threading
 import uuid
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
+from loomgraph.session import stored
+
+#: Partition column of tables merged by key: a hash of the key.
+KEY_GROUP = "key_group"
+
 _LOG_SCHEMA = T.StructType([
     T.StructField("seq", T.LongType(), False),
     T.StructField("kind", T.StringType(), False),
@@ -70,13 +80,30 @@ def _folder(kind: str, name: str, src: str | None, dst: str | None) -> str:
     return f"{kind}s/{name}"
 
 
+def _grouping(part: str) -> tuple[int, list[str]] | None:
+    """Number of groups and key columns of a part that is partitioned by key, from its name."""
+    _, _, *by = part.rsplit("/", 1)[1].split("-")
+    return (int(by[0]), by[1:]) if by else None
+
+
+def _with_group(rows: DataFrame, keys: Sequence[str], groups: int) -> DataFrame:
+    # The hash that shuffles use, so rows shuffled by their key need no other shuffle to be written.
+    return rows.withColumn(KEY_GROUP, F.pmod(F.hash(*keys), F.lit(groups)))
+
+
 class GraphStore:
-    """Node and edge tables of one graph, under ``root``."""
+    """Node and edge tables of one graph, under ``root``.
+
+    ``key_groups`` is the number of partitions of each new table merged by key.  Choose
+    it for partitions of about a gigabyte; if it divides ``spark.sql.shuffle.partitions``, each
+    task writes few files.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet"):
+    def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet", key_groups: int = 8):
         self.spark = spark
         self.root = root.rstrip("/")
         self.fmt = fmt
+        self.key_groups = key_groups
         self._log_rows: list[tuple] | None = None
         self._made: set[str] = set()
         self._lock = threading.RLock()
@@ -176,19 +203,31 @@ class GraphStore:
     def read(self, element: tuple) -> DataFrame | None:
         """The current rows of a node label or edge set, or None if never written."""
         parts = self._parts(element)
-        if not parts:
-            return None
-        reader = self.spark.read.format(self.fmt)
-        if len(parts) > 1:
-            reader = reader.option("mergeSchema", "true")
-        return reader.load(parts)
+        return self.load_parts(parts) if parts else None
+
+    def load_parts(self, parts: Sequence[str]) -> DataFrame:
+        """The rows of some parts of one table."""
+        return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), self.part_frames(parts))
+
+    def part_frames(self, parts: Sequence[str]) -> list[DataFrame]:
+        """The rows of some parts of one table: a frame for each part that is partitioned by
+        key, and one for all others."""
+        frames = [self._load(p).drop(KEY_GROUP) for p in parts if _grouping(p)]
+        flat = [p for p in parts if not _grouping(p)]
+        if flat:
+            merged = str(len(flat) > 1).lower()
+            frames.append(self.spark.read.format(self.fmt).option("mergeSchema", merged).load(flat))
+        return frames
+
+    def _load(self, part: str) -> DataFrame:
+        return self.spark.read.format(self.fmt).load(part)
 
     def read_part(self, element: tuple, index: int) -> DataFrame:
         """The rows of one part of a table (``index`` in commit order); an
         empty frame with the table's schema when that part was never committed."""
         parts = self._parts(element)
         if index < len(parts):
-            return self.spark.read.format(self.fmt).load(parts[index])
+            return self.load_parts(parts[index:index + 1])
         return self.read(element).limit(0)
 
     def nodes(self, label: str) -> DataFrame | None:
@@ -220,6 +259,64 @@ class GraphStore:
             return
         self._commit(element, op, path)
 
+    # -- merging by key ---------------------------------------------------
+    def merge_by_key(self, element: tuple, keys: Sequence[str], batch: DataFrame,
+                     merge: Callable[[DataFrame | None, DataFrame], DataFrame]) -> list[tuple]:
+        """Merge ``batch`` into a table and leave the partitions that it has no key in untouched.
+
+        ``merge(old, batch)`` returns the rows that replace ``old``, which holds the stored rows of
+        the batch's partitions and is None for a new table.  It must return a row for each
+        key of ``old``.  The key columns keep their types.
+
+        A new table, or one not yet partitioned by these keys, is written to a fresh part whose change
+        is returned for :meth:`commit_many`.  Otherwise the merge is visible on return and
+        the list is empty.  Spark moves the new partitions into place after all are written, so
+        a job that fails before leaves the table as it was.
+        """
+        parts = self._parts(element)
+        if len(parts) != 1 or (_grouping(parts[0]) or (0, []))[1] != list(keys):
+            return [self._write_grouped(element, keys, merge(self.read(element), batch))]
+        table, groups = self._load(parts[0]), _grouping(parts[0])[0]
+        if set(batch.columns) - set(table.columns):  # all files of a table have the same columns
+            return [self._write_grouped(element, keys, merge(table.drop(KEY_GROUP), batch))]
+        held = stored(_with_group(batch, keys, groups), "batch")
+        touched = [row[0] for row in held.select(KEY_GROUP).distinct().collect()]
+        if not touched:
+            return []
+        old = table.where(F.col(KEY_GROUP).isin(touched)).drop(KEY_GROUP)
+        merged = merge(old, held.drop(KEY_GROUP))
+        (_with_group(merged, keys, groups).write.format(self.fmt).partitionBy(KEY_GROUP)
+         .mode("overwrite").option("partitionOverwriteMode", "dynamic").save(parts[0]))
+        return []
+
+    def insert_by_key(self, element: tuple, keys: Sequence[str], rows: DataFrame) -> list[tuple]:
+        """Add rows whose keys are not in the table; columns that they lack become null.
+
+        Returns the change to commit, as :meth:`merge_by_key` does."""
+        parts = self._parts(element)
+        if not parts:
+            return [self._write_grouped(element, keys, rows)]
+        if len(parts) > 1 or not _grouping(parts[0]):
+            return [(element, "append", self.write_part(element, rows))]
+        table = self._load(parts[0]).drop(KEY_GROUP)
+        filled = table.limit(0).unionByName(rows, allowMissingColumns=True)
+        (_with_group(filled, keys, _grouping(parts[0])[0]).write.format(self.fmt).partitionBy(KEY_GROUP)
+         .mode("append").save(parts[0]))
+        return []
+
+    def _write_grouped(self, element: tuple, keys: Sequence[str], rows: DataFrame) -> tuple:
+        """Write ``rows`` to a fresh part, partitioned by key; returns the change to commit.
+
+        The part's name says by how many groups of which columns."""
+        path = f"{self.root}/{_folder(*element)}/part-{uuid.uuid4().hex}-{self.key_groups}-{'-'.join(keys)}"
+        written = Observation()
+        counted = rows.observe(written, F.count(F.lit(1)).alias("rows"))
+        _with_group(counted, keys, self.key_groups).write.format(self.fmt).partitionBy(KEY_GROUP).save(path)
+        if not written.get["rows"]:  # an empty table still has columns
+            self.spark.createDataFrame([], rows.schema).write.format(self.fmt).save(f"{path}/{KEY_GROUP}=0")
+        self._made.add(path)
+        return element, "replace", path
+
     # -- reporting --------------------------------------------------------
     def counts(self) -> DataFrame:
         """One row per stored element: kind, name, src_label, dst_label, rows."""

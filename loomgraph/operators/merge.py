@@ -12,7 +12,6 @@ expressed as joins:
 * :func:`match_endpoints` - keep rows whose endpoints exist (semi joins).
 * :func:`merge_edges`, :func:`merge_keyed_edges` - insert-only merges: new
   identities are added, stored ones are never touched.
-* :func:`append_edges` - one edge per matched row, no duplicate check.
 * :func:`key_violations` - the uniqueness constraint of a label as a report.
 """
 
@@ -168,11 +167,6 @@ def merge_keyed_edges(existing: DataFrame | None, edges: DataFrame, identity: Se
     return first.join(existing.select(*identity), on=identity, how="left_anti")
 
 
-def append_edges(edges: DataFrame) -> DataFrame:
-    """One edge per row, duplicates kept: what a CREATE per row writes."""
-    return edges
-
-
 def edges_by_type(parts: Sequence[tuple[str, str, DataFrame, str, str]]) -> DataFrame:
     """One edge type spanning several label pairs, with the labels on every row.
 

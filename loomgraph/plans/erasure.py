@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,11 +33,12 @@ def plain_text(column: str | Column) -> Column:
 
 def _holding_parts(store: GraphStore, element: tuple, column: str, ids: DataFrame) -> set[str]:
     """The parts of a table with at least one row of an erased id."""
-    table = store.read(element)
-    part = F.regexp_extract("_metadata.file_path", r"/(part-[0-9a-f]+)/[^/]*$", 1)
-    held = table.select(F.col(column).alias(KEY), part.alias("part")).join(ids, KEY, "left_semi")
-    names = {row["part"] for row in held.select("part").distinct().collect()}
-    return {path for path in store._parts(element) if path.rsplit("/", 1)[1] in names}
+    parts = store._parts(element)
+    part = F.regexp_extract("_metadata.file_path", r".*/(part-[^/]+)/", 1)
+    held = reduce(DataFrame.union, [rows.select(F.col(column).alias(KEY), part.alias("part"))
+                                    for rows in store.part_frames(parts)])
+    names = {row["part"] for row in held.join(ids, KEY, "left_semi").select("part").distinct().collect()}
+    return {path for path in parts if path.rsplit("/", 1)[1] in names}
 
 
 def erase(store: GraphStore, tables: Mapping[str, tuple[tuple, str]], ids: DataFrame) -> DataFrame:
@@ -55,7 +57,7 @@ def erase(store: GraphStore, tables: Mapping[str, tuple[tuple, str]], ids: DataF
         holding = _holding_parts(store, element, column, ids)
         if not holding:
             continue
-        rows = store.spark.read.format(store.fmt).option("mergeSchema", "true").load(sorted(holding))
+        rows = store.load_parts(sorted(holding))
         kept = rows.join(ids.withColumnRenamed(KEY, column), column, "left_anti").select(rows.columns)
         current = [part for part in parts if part not in holding] + [store.write_part(element, kept)]
         changes += [(element, "append" if i else "replace", part) for i, part in enumerate(current)]

@@ -189,9 +189,26 @@ def _write_outside(job: Job, df: DataFrame) -> JobReport:
     return _new_report(job, df)
 
 
-def _write_table(store: GraphStore, job: Job, df: DataFrame) -> tuple[JobReport, tuple]:
-    """Upsert a job's projected rows into a new part of its table; returns the report
-    and the change to commit."""
+def upsert_table(store: GraphStore, element: tuple, rows: DataFrame, keys: Sequence[str],
+                 order_by: Sequence[str] = ()) -> tuple[int, list[tuple]]:
+    """Upsert ``rows`` into a stored table, writing anew only the partitions that hold their keys.
+
+    Returns how many rows lost their key to another row of the batch, which is also logged as a
+    warning, and the changes to commit.  The rows are counted while they are written.
+    """
+    read, kept = Observation(), Observation()
+    changes = store.merge_by_key(
+        element, keys, rows.observe(read, F.count(F.lit(1)).alias("rows")),
+        lambda old, batch: upsert(old, batch, keys, order_by, counted=kept))
+    total = read.get["rows"]
+    superseded = total - kept.get["rows"] if total else 0
+    if superseded:
+        log.warning("%s: %d source rows were superseded by another row with the same key", element[1], superseded)
+    return superseded, changes
+
+
+def _write_table(store: GraphStore, job: Job, df: DataFrame) -> tuple[JobReport, list[tuple]]:
+    """Upsert a job's projected rows into its table; returns the report and the changes to commit."""
     report = _new_report(job, df)
     target = job.target
     if isinstance(target, NodeTarget):
@@ -202,17 +219,9 @@ def _write_table(store: GraphStore, job: Job, df: DataFrame) -> tuple[JobReport,
     else:
         rows, identity = edge_frame(df, target)
         element = ("edge", target.type, target.src.label, target.dst.label)
-    # Both counts are taken while the table is written.
-    read, kept = Observation(), Observation()
-    merged = upsert(store.read(element), rows.observe(read, F.count(F.lit(1)).alias("rows")),
-                    identity, target.order_by, counted=kept)
-    path = store.write_part(element, merged)
-    report.superseded = read.get["rows"] - kept.get["rows"]
-    if report.superseded:
-        log.warning("job %s: %d source rows were superseded by another row with the same key",
-                    job.name, report.superseded)
+    report.superseded, changes = upsert_table(store, element, rows, identity, target.order_by)
     report.written.append(element)
-    return report, (element, "replace", path)
+    return report, changes
 
 
 def _write_endpoints(store: GraphStore, label: str, keys: list[str],
@@ -220,9 +229,7 @@ def _write_endpoints(store: GraphStore, label: str, keys: list[str],
     """Write key-only nodes for the ``wanted`` keys that have no node; returns the change to commit."""
     element = ("node", label, None, None)
     missing = missing_endpoint_nodes(store.read(element), reduce(DataFrame.unionByName, wanted), keys)
-    path = store.write_part(element, missing)
-    empty = store.spark.read.format(store.fmt).load(path).isEmpty()
-    return [] if empty else [(element, "append", path)]
+    return store.insert_by_key(element, keys, missing)
 
 
 def run_jobs(store: GraphStore, jobs: Sequence[Job], reader: Reader, start: int = 0,
@@ -260,8 +267,9 @@ def run_jobs(store: GraphStore, jobs: Sequence[Job], reader: Reader, start: int
             reports |= {report.name: report for report in outside}
             for phase in (node_jobs, edge_jobs):
                 done = list(pool.map(lambda j: _write_table(store, j, frames[j.source]), phase))
-                if done:
-                    store.commit_many([change for _, change in done])
+                changes = [change for _, made in done for change in made]
+                if changes:
+                    store.commit_many(changes)
                 reports |= {report.name: report for report, _ in done}
             wanted: dict[str, tuple[list[str], list[DataFrame]]] = {}
             for job in edge_jobs:

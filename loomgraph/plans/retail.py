@@ -32,8 +32,7 @@ from loomgraph.graph import GraphStore
 from loomgraph.operators.dedup import dedup_by_key
 from loomgraph.operators.merge import match_endpoints, merge_edges, merge_keyed_edges
 from loomgraph.operators.projection import filter_min_date, project_columns
-from loomgraph.plans.jobs import check_node_keys
-from loomgraph.operators.merge import upsert
+from loomgraph.plans.jobs import check_node_keys, upsert_table
 from loomgraph.sources.tables import (
     drop_table, save_table, scan_catalog_table, scan_csv, sql_select_all, table_exists,
 )
@@ -138,19 +137,24 @@ def reset(spark: SparkSession, names: StagedNames = StagedNames(), if_exists: bo
 
 # -- graph load --------------------------------------------------------------
 
-def _upsert_nodes(store: GraphStore, element: tuple, batch: DataFrame, key: str) -> None:
+def _upsert_nodes(store: GraphStore, element: tuple, batch: DataFrame, key: str) -> int:
     check_node_keys(store, element[1], [key])
-    store.replace(element, upsert(store.read(element), batch, [key]))
+    superseded, changes = upsert_table(store, element, batch, [key])
+    if changes:
+        store.commit_many(changes)
+    return superseded
 
 
-def load_customers(store: GraphStore, customers: DataFrame) -> None:
-    """Customer nodes keyed by customer_id, every staged column a property."""
-    _upsert_nodes(store, CUSTOMER, customers, "customer_id")
+def load_customers(store: GraphStore, customers: DataFrame) -> int:
+    """Customer nodes keyed by customer_id, every staged column a property.
 
+    Returns how many rows lost their id to another row, as :func:`load_articles` does."""
+    return _upsert_nodes(store, CUSTOMER, customers, "customer_id")
 
-def load_articles(store: GraphStore, articles: DataFrame) -> None:
+
+def load_articles(store: GraphStore, articles: DataFrame) -> int:
     """Article nodes keyed by article_id, every staged column a property."""
-    _upsert_nodes(store, ARTICLE, articles, "article_id")
+    return _upsert_nodes(store, ARTICLE, articles, "article_id")
 
 
 def product_rows(articles: DataFrame) -> DataFrame:

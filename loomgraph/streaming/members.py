@@ -11,6 +11,23 @@ from loomgraph.operators.dedup import keep_last
 from loomgraph.plans.members import CUSTOMER, KEY, QUARANTINE, STAMP
 
 
+def keep_newest(nodes: DataFrame | None, records: DataFrame) -> DataFrame:
+    """Customer nodes after ``records``: of a member's node and records, the one that sorts last
+    by updated_at, then the value columns, nulls first."""
+    values = [c for c in records.columns if c not in (KEY, STAMP)]
+    columns = [KEY, *values, STAMP]
+    latest = keep_last(records, [KEY], [STAMP]).select(columns)
+    if nodes is None:
+        return latest
+    order = [STAMP, *values]
+    old = nodes.select(*[F.col(c).alias(f"old_{c}") for c in columns])
+    newer = F.col(KEY).isNotNull() & (
+        F.col(f"old_{KEY}").isNull() | F.col(f"old_{STAMP}").isNull()
+        | (F.struct(*order) > F.struct(*[F.col(f"old_{c}") for c in order])))
+    return (old.join(latest, F.col(f"old_{KEY}") == F.col(KEY), "full")
+            .select(*[F.when(newer, F.col(c)).otherwise(F.col(f"old_{c}")).alias(c) for c in columns]))
+
+
 def upsert_member_stream(updates: DataFrame, store: GraphStore, checkpoint: str,
                          available_now: bool = True) -> StreamingQuery:
     """Apply change records to Customer nodes in any arrival order.
@@ -25,27 +42,10 @@ def upsert_member_stream(updates: DataFrame, store: GraphStore, checkpoint: str,
         tag = f"member-updates-{checkpoint}-{batch_id}"  # numbers restart with each checkpoint
         if store.has_batch(tag):
             return
-        values = [c for c in batch.columns if c not in (KEY, STAMP)]
-        order = [STAMP] + values
-        latest = keep_last(batch.where(F.col(KEY).isNotNull()), [KEY], [STAMP])
-        nodes = store.read(CUSTOMER)
-        new_cols = [KEY] + values + [STAMP]
-        if nodes is None:
-            merged = latest.select(*new_cols)
-        else:
-            old = nodes.select(*[F.col(c).alias(f"old_{c}") for c in new_cols])
-            j = old.join(latest.select(*new_cols), old[f"old_{KEY}"] == latest[KEY], "full")
-            newer = F.col(KEY).isNotNull() & (
-                F.col(f"old_{KEY}").isNull() | F.col(f"old_{STAMP}").isNull()
-                | (F.struct(*[F.col(c) for c in order])
-                   > F.struct(*[F.col(f"old_{c}") for c in order])))
-            merged = j.select(*[F.when(newer, F.col(c)).otherwise(F.col(f"old_{c}")).alias(c)
-                                for c in new_cols])
-        changes = [(CUSTOMER, "replace", store.write_part(CUSTOMER, merged))]
+        # Applying records twice changes nothing, so a batch that stopped here can be replayed.
+        changes = store.merge_by_key(CUSTOMER, [KEY], batch.where(F.col(KEY).isNotNull()), keep_newest)
         keyless = batch.where(F.col(KEY).isNull())
-        changes.append((QUARANTINE, "append" if store.read(QUARANTINE) is not None else "replace",
-                        store.write_part(QUARANTINE, keyless)))
-        store.commit_many(changes, batch=tag)
+        store.commit_many(changes + [(QUARANTINE, "append", store.write_part(QUARANTINE, keyless))], batch=tag)
 
     writer = updates.writeStream.foreachBatch(apply_batch).option("checkpointLocation", checkpoint)
     if available_now:
@@ -55,4 +55,5 @@ def upsert_member_stream(updates: DataFrame, store: GraphStore, checkpoint: str,
 
 def seed_customers(store: GraphStore, members: DataFrame) -> None:
     """Start the Customer table from the member list (no record applied yet)."""
-    store.replace(CUSTOMER, members.withColumn(STAMP, F.lit(None).cast("timestamp_ntz")))
+    nodes = members.withColumn(STAMP, F.lit(None).cast("timestamp_ntz"))
+    store.commit_many(store.merge_by_key(CUSTOMER, [KEY], nodes, lambda _, rows: rows))

@@ -1,6 +1,9 @@
 """Commit log behaviour of the graph store."""
 
+import pytest
+
 from loomgraph.graph import GraphStore
+from loomgraph.operators.merge import upsert
 
 NODE = ("node", "Thing", None, None)
 
@@ -52,3 +55,59 @@ def test_batch_tags_make_replays_detectable(spark, tmp_path):
     store.commit_many([(NODE, "append", path)], batch="load-7")
     assert GraphStore(spark, str(tmp_path / "g")).has_batch("load-7")
     assert store.read(NODE).count() == 1
+
+
+def _upsert(store, batch):
+    changes = store.merge_by_key(NODE, ["k"], batch, lambda old, new: upsert(old, new, ["k"]))
+    if changes:
+        store.commit_many(changes)
+
+
+def _files(tmp_path):
+    return {str(f) for f in (tmp_path / "g" / "nodes").rglob("*.parquet")}
+
+
+def test_small_batch_leaves_other_partitions_alone(spark, tmp_path):
+    store = GraphStore(spark, str(tmp_path / "g"), key_groups=8)
+    _upsert(store, spark.range(100).selectExpr("id as k", "'old' as v"))
+    before = _files(tmp_path)
+    _upsert(store, spark.createDataFrame([(5, "new")], "k long, v string"))
+    after = _files(tmp_path)
+    changed = {f.split("key_group=")[1][0] for f in before ^ after}
+    assert len(changed) == 1 and len(before & after) >= 7
+    # A second handle, made with another number of groups, goes on with the table as it is.
+    again = GraphStore(spark, str(tmp_path / "g"), key_groups=3)
+    _upsert(again, spark.createDataFrame([(5, None), (200, "more")], "k long, v string"))
+    rows = {r.k: r.v for r in again.read(NODE).collect()}
+    assert rows == {**dict.fromkeys(range(100), "old"), 5: None, 200: "more"}
+    assert again.read(NODE).count() == 101 and again.read(NODE).columns == ["k", "v"]
+
+
+def test_merges_by_key_with_new_columns_empty_batches_and_key_only_rows(spark, tmp_path):
+    store = GraphStore(spark, str(tmp_path / "g"))
+    nothing = spark.createDataFrame([], "k long, v string")
+    _upsert(store, nothing)
+    assert store.read(NODE).columns == ["k", "v"] and store.read(NODE).isEmpty()
+    _upsert(store, spark.createDataFrame([(1, "a"), (2, "b")], "k long, v string"))
+    _upsert(store, nothing)
+    _upsert(store, spark.createDataFrame([(2, 7)], "k long, w long"))
+    assert store.insert_by_key(NODE, ["k"], spark.createDataFrame([(3,)], "k long")) == []
+    assert sorted(tuple(r) for r in store.read(NODE).select("k", "v", "w").collect()) == [
+        (1, "a", None), (2, "b", 7), (3, None, None)]
+
+
+def test_table_written_whole_becomes_partitioned_by_key_when_merged(spark, tmp_path):
+    store = GraphStore(spark, str(tmp_path / "g"))
+    store.replace(NODE, spark.createDataFrame([(1, "a"), (2, "b")], "k long, v string"))
+    store.append(NODE, spark.createDataFrame([(3, "c")], "k long, v string"))
+    _upsert(store, spark.createDataFrame([(3, "d")], "k long, v string"))
+    assert len(store._parts(NODE)) == 1
+    assert sorted(tuple(r) for r in store.read(NODE).collect()) == [(1, "a"), (2, "b"), (3, "d")]
+
+
+def test_a_failed_merge_leaves_the_table_as_it_was(spark, tmp_path):
+    store = GraphStore(spark, str(tmp_path / "g"))
+    _upsert(store, spark.createDataFrame([(1, "a"), (2, "b")], "k long, v string"))
+    with pytest.raises(Exception, match="null"):
+        _upsert(store, spark.createDataFrame([(1, "x"), (None, "y")], "k long, v string"))
+    assert sorted(tuple(r) for r in store.read(NODE).collect()) == [(1, "a"), (2, "b")]
