@@ -8,7 +8,10 @@ cap on rows per file.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import add
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -99,6 +102,37 @@ def write_batched(df: DataFrame, path: str, fmt: str = "parquet", max_rows: int
      .options(**options).save(path))
 
 
+def write_sized(df: DataFrame, path: str, fmt: str = "parquet", file_bytes: int = 256 << 20,
+                mode: str = "errorifexists", **options) -> None:
+    """Write files that hold about ``file_bytes`` of plain data each, however long the rows are.
+
+    The rows are measured first, then dealt out evenly, so that long ones do not meet in one file.
+    """
+    length = reduce(add, [F.coalesce(F.octet_length(F.col(f"`{c}`").cast("string")), F.lit(0)) for c in df.columns])
+    total = df.agg(F.sum(length.cast("long"))).first()[0] or 0
+    (df.repartition(max(1, math.ceil(total / file_bytes))).write.format(fmt).mode(mode)
+     .options(**options).save(path))
+
+
+def write_for_lookups(df: DataFrame, path: str, first: str, second: str, fmt: str = "parquet",
+                      max_rows: int = 50_000, mode: str = "errorifexists") -> None:
+    """Write files that a look-up by ``first`` or by ``second`` can mostly skip.
+
+    The N files lie on a grid: about sqrt(N) ranges of ``first``, each cut into about sqrt(N)
+    ranges of ``second``.  A filter on either column then reads about sqrt(N) files, as Parquet keeps the smallest and
+    largest value of each.  A value of ``first`` with very many rows is spread over several ranges.
+    """
+    ranges = max(1, round(math.sqrt(df.count() / max_rows)))
+    (df.repartitionByRange(ranges, first, second).sortWithinPartitions(second, first).write.format(fmt)
+     .option("maxRecordsPerFile", max_rows).mode(mode).save(path))
+
+
+def describe_files(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row per file that ``df`` reads: its name, rows, and the first and last value of each column."""
+    ends = [end(c).alias(f"{name}_{c}") for c in columns for name, end in (("first", F.min), ("last", F.max))]
+    return df.groupBy(F.col("_metadata.file_name").alias("file")).agg(F.count(F.lit(1)).alias("rows"), *ends)
+
+
 def describe_schema(df: DataFrame) -> DataFrame:
     """A source's schema as rows: position, name, type, nullable."""
     spark = df.sparkSession

@@ -111,3 +111,12 @@ def test_reset_drops_tables_once(spark, staged):
                    "hmTransactions": (True, False)}
     with pytest.raises(Exception):
         retail.reset(spark, names)
+
+
+def test_conflicting_rows_of_a_first_load_are_reported(spark, tmp_path, caplog):
+    store = GraphStore(spark, str(tmp_path / "g"))
+    rows = spark.createDataFrame([("a", 1), ("a", 2), ("b", 3)], "customer_id string, age long")
+    assert retail.load_customers(store, rows) == 1
+    assert "Customer: 1 source rows were superseded" in caplog.text
+    assert retail.load_customers(store, rows.where("age > 1")) == 0
+    assert sorted(tuple(r) for r in store.read(retail.CUSTOMER).collect()) == [("a", 2), ("b", 3)]
