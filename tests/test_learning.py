@@ -7,6 +7,7 @@ from dataclasses import replace
 
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from loomgraph.plans import forecast, learning
@@ -57,6 +58,10 @@ def test_recommendations_not_worse_than_recent_best_sellers(spark, data_dir, fol
 
 
 def test_purchase_probability_ranks_active_customers_higher(spark):
+    # An observed write earlier in the session must not keep the model from being applied.
+    seen = Observation()
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("rows")).collect()
+    assert seen.get["rows"] == 3
     t = tables(spark)
     pred = learning.repurchase_prediction(t)
     last = START + dt.timedelta(days=69)
