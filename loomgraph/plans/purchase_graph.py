@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from loomgraph.graph import GraphStore
 from loomgraph.plans.retail import ARTICLE, CUSTOMER, IS_VARIANT_OF, PRODUCT, PURCHASED
+from loomgraph.session import compact_writer
 
 
 def _need(store: GraphStore, element: tuple) -> DataFrame:
@@ -100,8 +101,8 @@ def export_graph(store: GraphStore, out_dir: str, max_rows: int = 50_000) -> Dat
     for kind, name, src, dst in store.elements():
         folder = name if kind == "node" else f"{src}-{name}-{dst}"
         path = os.path.join(out_dir, folder)
-        (store.read((kind, name, src, dst)).write.mode("errorifexists")
-         .option("maxRecordsPerFile", max_rows).parquet(path))
+        (compact_writer(store.read((kind, name, src, dst))).mode("errorifexists")
+         .option("maxRecordsPerFile", max_rows).save(path))
         per_file = (spark.read.parquet(path).select(F.input_file_name().alias("file"))
                     .groupBy("file").agg(F.count(F.lit(1)).alias("n")))
         frames.append(per_file.agg(

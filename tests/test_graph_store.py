@@ -1,5 +1,6 @@
 """Commit log behaviour of the graph store."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from loomgraph.graph import GraphStore
@@ -111,3 +112,10 @@ def test_a_failed_merge_leaves_the_table_as_it_was(spark, tmp_path):
     with pytest.raises(Exception, match="null"):
         _upsert(store, spark.createDataFrame([(1, "x"), (None, "y")], "k long, v string"))
     assert sorted(tuple(r) for r in store.read(NODE).collect()) == [(1, "a"), (2, "b")]
+
+
+def test_tables_are_stored_compactly(spark, tmp_path):
+    store = GraphStore(spark, str(tmp_path / "g"))
+    store.append(("edge", "LINKS", "A", "B"), spark.range(0, 5, 1, 1).selectExpr("id as src_id", "uuid() as link_id"))
+    files = list((tmp_path / "g" / "edges").rglob("*.parquet"))
+    assert files and all(pq.ParquetFile(f).metadata.row_group(0).column(0).compression == "ZSTD" for f in files)
