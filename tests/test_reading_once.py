@@ -3,6 +3,8 @@
 import datetime as dt
 
 from loomgraph.plans import graph_algorithms as ga
+from loomgraph.plans import learning
+from loomgraph.plans.purchase_reports import RetailTables
 
 DAY = dt.date(2020, 1, 1)
 
@@ -27,3 +29,14 @@ def test_ranks_search_for_pairs_once(spark):
     lines, read = counted(spark, baskets(), "customer_id string, t_dat date, article_id long")
     assert ga.article_pagerank(lines).count() == 11
     assert read.value <= 4 * 200
+
+
+def test_recommendations_read_the_lines_a_few_times(spark):
+    purchases, read = counted(spark, [(f"c{i % 20}", DAY + dt.timedelta(i % 60), i * 7 % 11) for i in range(300)],
+                              "customer_id string, t_dat date, article_id long")
+    members = spark.createDataFrame([(f"c{i}",) for i in range(20)], "customer_id string")
+    articles = spark.createDataFrame([(a, f"group {a % 3}") for a in range(11)],
+                                     "article_id long, product_group_name string")
+    out = learning.article_recommendations(RetailTables(purchases, members, articles, members), k=5)
+    assert out.count() == 20 * 5
+    assert read.value <= 4 * 300
