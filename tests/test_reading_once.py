@@ -31,6 +31,17 @@ def test_ranks_search_for_pairs_once(spark):
     assert read.value <= 4 * 200
 
 
+def test_segments_read_the_lines_a_few_times(spark):
+    purchases, read = counted(spark, [(*row, 1.0) for row in baskets()],
+                              "customer_id string, t_dat date, article_id long, price double")
+    members = spark.createDataFrame([(f"c{i}", 20 + i) for i in range(20)], "customer_id string, age int")
+    articles = spark.createDataFrame([(a, f"group {a % 3}") for a in range(11)],
+                                     "article_id long, product_group_name string")
+    out = learning.customer_segments(RetailTables(purchases, members, articles, members), k=2)
+    assert out.count() == 20
+    assert read.value <= 4 * 200
+
+
 def test_recommendations_read_the_lines_a_few_times(spark):
     purchases, read = counted(spark, [(f"c{i % 20}", DAY + dt.timedelta(i % 60), i * 7 % 11) for i in range(300)],
                               "customer_id string, t_dat date, article_id long")
