@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from loomgraph.operators.merge import match_endpoints
 from loomgraph.operators.pairs import pair_counts
+from loomgraph.session import broadcast_if_small, stored
 
 
 @dataclass(frozen=True)
@@ -132,6 +133,30 @@ def _frequent(rows: DataFrame, item: str, least: int) -> DataFrame:
     return rows.join(often, item, "left_semi")
 
 
+def _pairs_sharing(rows: DataFrame, group: str, item: str, least: int) -> DataFrame:
+    """(item_a, item_b, groups) for the pairs of items that share at least ``least`` groups.
+
+    Such a pair shares a group besides the ``least - 1`` largest.  Those can hold most of all
+    pairs (a card that a shop uses for everyone), so pairs are formed in the other groups
+    only, and the largest ones are added to the counts of the pairs found.  ``rows`` holds
+    distinct (group, item) and is read several times, so store it first.
+    """
+    by_size = Window.orderBy(F.desc("n"), F.asc(group))
+    # At most 62 groups reach this window, one for each bit of a long.
+    largest = F.broadcast(rows.groupBy(group).agg(F.count("*").alias("n"))
+                          .orderBy(F.desc("n"), F.asc(group)).limit(min(least - 1, 62))
+                          .select(group, (F.row_number().over(by_size) - 1).alias("bit")))
+    inside = broadcast_if_small(stored(rows.join(largest, group).groupBy(item)
+                                       .agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("inside")), "largest-groups"))
+    pairs = pair_counts(rows.join(largest, group, "left_anti"), [group], item)
+    for side in ("a", "b"):
+        pairs = pairs.join(inside.select(F.col(item).alias(f"item_{side}"), F.col("inside").alias(f"inside_{side}")),
+                           f"item_{side}", "left")
+    both = F.coalesce(F.bit_count(F.col("inside_a").bitwiseAND(F.col("inside_b"))), F.lit(0))
+    return (pairs.select("item_a", "item_b", (F.col("groups") + both).alias("groups"))
+            .where(F.col("groups") >= least))
+
+
 def co_purchased_articles(t: RetailTables, min_baskets: int = 2) -> DataFrame:
     """Article pairs bought in the same basket (customer, day), with basket counts."""
     items = _dated(t).select("customer_id", "t_dat", "article_id").distinct()
@@ -208,11 +233,11 @@ def product_jaccard_pairs(t: RetailTables, min_common: int = 3) -> DataFrame:
     """Exact Jaccard similarity of product buyer sets for pairs with at least
     ``min_common`` common buyers."""
     products = t.articles.select("article_id", "product_code").dropDuplicates(["article_id"])
-    buyers = (matched_lines(t).select("customer_id", "article_id")
-              .join(products, "article_id").select("customer_id", "product_code").distinct())
-    sizes = buyers.groupBy("product_code").agg(F.count(F.lit(1)).alias("n"))
-    common = (pair_counts(_frequent(buyers, "product_code", min_common), ["customer_id"], "product_code")
-              .where(F.col("groups") >= min_common))
+    buyers = stored(matched_lines(t).select("customer_id", "article_id")
+                    .join(products, "article_id").select("customer_id", "product_code").distinct(), "product-buyers")
+    sizes = broadcast_if_small(stored(buyers.groupBy("product_code").agg(F.count(F.lit(1)).alias("n")), "product-sizes"))
+    often = buyers.join(sizes.where(F.col("n") >= min_common), "product_code", "left_semi")
+    common = _pairs_sharing(often, "customer_id", "product_code", min_common)
     return (common
             .join(sizes.select(F.col("product_code").alias("item_a"), F.col("n").alias("na")),
                   "item_a")
