@@ -240,11 +240,16 @@ def merge_purchases(store: GraphStore, transactions: DataFrame,
     """Add PURCHASED edges keyed by (customer, article, transaction_id) only when
     absent; never update a stored edge.  Returns the edges this run added."""
     edges = purchase_edges(store, transactions, min_date)
-    new = merge_keyed_edges(store.read(PURCHASED), edges,
+    ids = text_columns(edges)
+    existing = store.read(PURCHASED)
+    if existing is not None:
+        existing = pack_columns(existing, ids)
+    new = merge_keyed_edges(existing, pack_columns(edges, ids),
                             ["src_customer_id", "dst_article_id", "transaction_id"],
                             order_by=["transaction_date", "price"])
     before = len(store._parts(PURCHASED))
-    store.append(PURCHASED, spread_by_article(new), max_records_per_file=WRITE_BATCH_ROWS)
+    # The merge has dealt the edges by their identity, which is even: they need no other shuffle.
+    store.append(PURCHASED, unpack_columns(new, ids), max_records_per_file=WRITE_BATCH_ROWS)
     return store.read_part(PURCHASED, before)
 
 
