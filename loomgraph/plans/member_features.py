@@ -20,36 +20,40 @@ def member_monthly_features(purchases: DataFrame, members: DataFrame) -> DataFra
     whether the member has any line in that month.  Columns: days since the last known purchase day, purchase days
     in the last 30 and 365 days, articles ever bought, spend in the last 365 days.
     """
-    lines = purchases.where("t_dat is not null").join(members.select(KEY), KEY, "left_semi")
-    last = F.lit(lines.agg(_month(F.max("t_dat"))).first()[0])
-    seen = F.add_months(_month(F.greatest("t_dat", F.col("ingested_at").cast("date"))), 1)
-    lines = lines.select(KEY, "t_dat", "article_id", "price", seen.alias("month"))
-
-    # What each month adds to the past: the latest day, and articles not known before.
-    latest = lines.groupBy(KEY, "month").agg(F.max("t_dat").alias("latest"))
-    articles = (lines.where("article_id is not null").groupBy(KEY, "article_id").agg(F.min("month").alias("month"))
-                .groupBy(KEY, "month").agg(F.count(F.lit(1)).alias("new_articles")))
-    months = (latest.groupBy(KEY).agg(F.min("month").alias("first")).where(F.col("first") <= last)
-              .select(KEY, F.explode(F.sequence("first", last, F.expr("interval 1 month"))).alias("month")))
-
-    # A purchase day counts in each month that starts within a year after it.
-    until = F.least(_month(F.date_add("t_dat", 365)), last)
-    recent = (lines.groupBy(KEY, "t_dat", "month").agg(F.sum("price").alias("spend")).where(F.col("month") <= until)
-              .select(KEY, "t_dat", "spend", F.explode(F.sequence("month", until, F.expr("interval 1 month"))).alias("month"))
-              .groupBy(KEY, "month", "t_dat").agg(F.sum("spend").alias("spend"))
-              .groupBy(KEY, "month").agg(F.count_if(F.col("t_dat") >= F.date_sub("month", 30)).alias("days_30"),
-                                         F.count(F.lit(1)).alias("days_365"), F.sum("spend").alias("spend_365")))
-    buying = lines.select(KEY, _month("t_dat").alias("month"), F.lit(True).alias("buys")).distinct()
+    known = members.select(KEY)
+    bought = purchases.where("t_dat is not null").select(KEY, "t_dat", "article_id", "price", "ingested_at")
+    days = bought.groupBy(KEY).agg(F.max("t_dat").alias("t_dat")).join(known, KEY, "left_semi")
+    last = F.lit(days.agg(_month(F.max("t_dat"))).first()[0]).cast("date")
 
+    # Dealt by member once; every later step works within members, so the lines stay where they are.
+    lines = bought.repartition(KEY).join(known, KEY, "left_semi")
+    seen = F.add_months(_month(F.greatest("t_dat", F.col("ingested_at").cast("date"))), 1)
+    first = lambda column: F.row_number().over(Window.partitionBy(KEY, column).orderBy("seen")) == 1
+    lines = (lines.withColumns({"seen": seen, "until": F.least(_month(F.date_add("t_dat", 365)), last)})
+             .withColumns({"new_article": F.col("article_id").isNotNull() & first("article_id"), "new_day": first("t_dat")}))
+
+    # A purchase day counts in each month that starts within a year after it, once it is known.
+    counted = F.when(F.col("seen") <= F.col("until"), F.sequence("seen", "until", F.expr("interval 1 month")))
+    own = F.array("seen", _month("t_dat"))
+    lines = lines.withColumn("month", F.explode(F.array_union(own, F.coalesce(counted, own))))
+    arrives, recent = F.col("month") == F.col("seen"), F.col("month").between(F.col("seen"), F.col("until"))
+    months = lines.groupBy(KEY, "month").agg(
+        F.max(F.when(arrives, F.col("t_dat"))).alias("latest"), F.count_if(arrives & F.col("new_article")).alias("articles"),
+        F.count_if(recent & F.col("new_day") & (F.col("t_dat") >= F.date_sub("month", 30))).alias("days_30"),
+        F.count_if(recent & F.col("new_day")).alias("days_365"), F.sum(F.when(recent, F.col("price"))).alias("spend_365"),
+        F.bool_or(F.col("month") == _month("t_dat")).alias("buys"))
+
+    # Months in which nothing changes follow the one before them.
     past = Window.partitionBy(KEY).orderBy("month")
-    joined = months
-    for part in (latest, articles, recent, buying):
-        joined = joined.join(part, [KEY, "month"], "left")
-    return joined.select(
-        KEY, "month", F.datediff("month", F.max("latest").over(past)).alias("days_since_last"),
-        F.coalesce("days_30", F.lit(0)).alias("days_30"), F.coalesce("days_365", F.lit(0)).alias("days_365"),
-        F.coalesce(F.sum("new_articles").over(past), F.lit(0)).alias("articles"),
-        F.coalesce("spend_365", F.lit(0.0)).alias("spend_365"), F.coalesce("buys", F.lit(False)).alias("buys"))
+    until_next = F.greatest("month", F.coalesce(F.add_months(F.lead("month").over(past), -1), last))
+    months = months.select(
+        "*", F.max("latest").over(past).alias("known_day"), F.sum("articles").over(past).alias("known_articles"),
+        until_next.alias("end")).where("known_day is not null")
+    months = months.withColumn("at", F.explode(F.sequence("month", "end", F.expr("interval 1 month")))).where(F.col("at") <= last)
+    here = lambda column, none: F.coalesce(F.when(F.col("at") == F.col("month"), F.col(column)), F.lit(none)).alias(column)
+    return months.select(
+        KEY, F.col("at").alias("month"), F.datediff("at", "known_day").alias("days_since_last"), here("days_30", 0),
+        here("days_365", 0), F.col("known_articles").alias("articles"), here("spend_365", 0.0), here("buys", False))
 
 
 def member_monthly_features_from_tables(spark: SparkSession, folder: str) -> DataFrame:
